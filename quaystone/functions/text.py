@@ -50,3 +50,12 @@ def guard_max_bytes(text: Column | str, max_bytes: int, label: str) -> Column:
         F.octet_length(s) > max_bytes,
         F.raise_error(F.lit(f"load rejected: {label} longer than {max_bytes} bytes")),
     ).otherwise(s)
+
+
+def number_text(value: Column | str) -> Column:
+    """Text of a double as a JSON log writes it: a whole number keeps one
+    decimal place ('1707403622333.0'), other values their shortest form."""
+    v = _col(value)
+    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(9.0e15))
+    return F.when(whole, F.concat(v.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
+        v.cast("string"))

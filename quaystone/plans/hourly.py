@@ -397,3 +397,85 @@ HOURLY_CONTRACT = quality.TableContract(
     primary_key={"songplays": "playid", "users": "userid", "songs": "songid",
                  "time": "start_time"},
 )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs return.
+
+_START_TIME_SQL = "make_timestamp((ts // 1000) * 1000000)"
+_EVENT_TEXT = ["artist", "auth", "firstName", "gender", "lastName", "level", "location",
+               "method", "page", "song", "userAgent"]
+_SONG_TEXT = ["artist_id", "artist_name", "artist_location", "song_id", "title"]
+
+TYPED_EVENTS_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,
+       lastName AS lastname, CAST(length AS DECIMAL(18,0)) AS length, level, location, method,
+       page, CAST(registration AS DECIMAL(18,0)) AS registration,
+       CAST(sessionId AS INTEGER) AS sessionid, song, CAST(status AS INTEGER) AS status, ts,
+       userAgent AS useragent, CAST(NULLIF(userId, '') AS INTEGER) AS userid
+FROM listen_events"""
+
+ROUNDED_SONGS_SQL = """
+SELECT num_songs, artist_id, artist_name, CAST(artist_latitude AS DECIMAL(18,0)) AS artist_latitude,
+       CAST(artist_longitude AS DECIMAL(18,0)) AS artist_longitude, artist_location, song_id,
+       title, CAST(duration AS DECIMAL(18,0)) AS duration, year
+FROM song_catalog"""
+
+STAGING_EVENTS_TYPED_SQL = TYPED_EVENTS_SQL + " WHERE NOT EXISTS (SELECT 1 FROM listen_events WHERE " + \
+    " OR ".join(f"octet_length(encode({c})) > 256" for c in _EVENT_TEXT) + ")"
+
+STAGING_SONGS_ROUNDED_SQL = ROUNDED_SONGS_SQL + " WHERE NOT EXISTS (SELECT 1 FROM song_catalog WHERE " + \
+    " OR ".join(f"octet_length(encode({c})) > 256" for c in _SONG_TEXT) + ")"
+
+HOURLY_SONGPLAYS_SQL = f"""
+SELECT md5(CAST(p.sessionid AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS playid,
+       p.start_time, p.userid, p.level, s.song_id AS songid, s.artist_id AS artistid,
+       p.sessionid, p.location, p.useragent AS user_agent
+FROM (SELECT *, {_START_TIME_SQL} AS start_time FROM ({TYPED_EVENTS_SQL}) WHERE page = 'NextSong') p
+LEFT JOIN ({ROUNDED_SONGS_SQL}) s
+  ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration"""
+
+HOURLY_DIM_USERS_SQL = f"""
+SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level
+FROM ({TYPED_EVENTS_SQL}) WHERE page = 'NextSong'"""
+
+HOURLY_DIM_SONGS_SQL = f"""
+SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration
+FROM ({ROUNDED_SONGS_SQL})"""
+
+HOURLY_DIM_ARTISTS_SQL = f"""
+SELECT DISTINCT artist_id AS artistid, artist_name AS name, artist_location AS location,
+       artist_latitude AS lattitude, artist_longitude AS longitude
+FROM ({ROUNDED_SONGS_SQL})"""
+
+DIM_TIME_FROM_PLAYS_SQL = f"""
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+       CAST(month(start_time) AS VARCHAR) AS month, year(start_time) AS year,
+       CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM ({HOURLY_SONGPLAYS_SQL})"""
+
+NULL_KEY_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE userid IS NULL) AS null_count,
+       count(*) FILTER (WHERE userid IS NULL) = 0 AS passed
+FROM ({HOURLY_DIM_USERS_SQL})"""
+
+TABLE_LOAD_APPEND_SQL = f"SELECT * FROM ({HOURLY_DIM_USERS_SQL}) UNION ALL SELECT * FROM ({HOURLY_DIM_USERS_SQL})"
+
+TABLE_TRUNCATE_INSERT_SQL = HOURLY_DIM_USERS_SQL
+
+HOURLY_STAR_COUNTS_SQL = f"""
+SELECT 'staging_events' AS table_name, count(*) AS row_count FROM listen_events
+UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog
+UNION ALL SELECT 'songplays', count(*) FROM ({HOURLY_SONGPLAYS_SQL})
+UNION ALL SELECT 'users', count(*) FROM ({HOURLY_DIM_USERS_SQL})
+UNION ALL SELECT 'songs', count(*) FROM ({HOURLY_DIM_SONGS_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({HOURLY_DIM_ARTISTS_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({HOURLY_SONGPLAYS_SQL})"""
+
+STAR_QUALITY_CHECKS_SQL = f"""
+SELECT 'null_key_count' AS check_name, CAST(count(*) AS VARCHAR) AS actual, '0' AS expected,
+       count(*) = 0 AS passed
+FROM ({HOURLY_DIM_USERS_SQL}) WHERE userid IS NULL
+UNION ALL
+SELECT 'songplays_nonempty', CASE WHEN count(*) > 0 THEN '1' ELSE '0' END, '1', count(*) > 0
+FROM ({HOURLY_SONGPLAYS_SQL})"""

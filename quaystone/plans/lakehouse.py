@@ -256,3 +256,72 @@ def json_zone_write_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     zones.write_json_zone(df, path)
     zones.write_json_zone(df, path)
     return zones.read_json_zone(spark, path, schemas.CUSTOMER)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs return.
+
+CUSTOMER_TRUSTED_SQL = """
+SELECT * FROM device_customers
+WHERE shareWithResearchAsOfDate IS NOT NULL AND shareWithResearchAsOfDate <> 0"""
+
+ACCELEROMETER_TRUSTED_SQL = f"""
+SELECT a.user, a.timestamp, a.x, a.y, a.z
+FROM accelerometer_readings a JOIN ({CUSTOMER_TRUSTED_SQL}) c ON a.user = c.email"""
+
+CUSTOMER_CURATED_SQL = f"""
+SELECT DISTINCT customerName AS customername, email, phone, birthDay AS birthday,
+       serialNumber AS serialnumber, registrationDate AS registrationdate,
+       lastUpdateDate AS lastupdatedate, shareWithResearchAsOfDate AS sharewithresearchasofdate,
+       shareWithPublicAsOfDate AS sharewithpublicasofdate,
+       shareWithFriendsAsOfDate AS sharewithfriendsasofdate
+FROM ({CUSTOMER_TRUSTED_SQL}) c
+WHERE EXISTS (SELECT 1 FROM accelerometer_readings a WHERE a.user = c.email)"""
+
+STEP_TRAINER_TRUSTED_SQL = f"""
+SELECT s.sensorReadingTime AS sensorreadingtime, s.serialNumber AS serialnumber,
+       s.distanceFromObject AS distancefromobject
+FROM step_trainer_readings s JOIN ({CUSTOMER_CURATED_SQL}) c ON s.serialNumber = c.serialnumber"""
+
+MACHINE_LEARNING_CURATED_SQL = f"""
+SELECT a.user, a.x, a.y, a.z, s.sensorreadingtime, s.serialnumber, s.distancefromobject
+FROM ({ACCELEROMETER_TRUSTED_SQL}) a JOIN ({STEP_TRAINER_TRUSTED_SQL}) s
+  ON a.timestamp = s.sensorreadingtime"""
+
+MACHINE_LEARNING_OWNER_MATCHED_SQL = f"""
+SELECT m.* FROM ({MACHINE_LEARNING_CURATED_SQL}) m
+JOIN ({CUSTOMER_CURATED_SQL}) c ON c.email = m.user AND c.serialnumber = m.serialnumber"""
+
+CUSTOMER_LATEST_VERSION_SQL = """
+SELECT customerName, email, phone, birthDay, serialNumber, registrationDate, lastUpdateDate,
+       shareWithResearchAsOfDate, shareWithPublicAsOfDate, shareWithFriendsAsOfDate
+FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY lastUpdateDate DESC NULLS LAST,
+        customerName DESC NULLS LAST, phone DESC NULLS LAST, birthDay DESC NULLS LAST,
+        serialNumber DESC NULLS LAST, registrationDate DESC NULLS LAST,
+        shareWithResearchAsOfDate DESC NULLS LAST, shareWithPublicAsOfDate DESC NULLS LAST,
+        shareWithFriendsAsOfDate DESC NULLS LAST) AS rn
+      FROM device_customers)
+WHERE rn = 1"""
+
+LAKEHOUSE_ZONE_COUNTS_SQL = f"""
+SELECT 'customer_trusted' AS table_name, count(*) AS row_count FROM ({CUSTOMER_TRUSTED_SQL})
+UNION ALL SELECT 'accelerometer_trusted', count(*) FROM ({ACCELEROMETER_TRUSTED_SQL})
+UNION ALL SELECT 'customer_curated', count(*) FROM ({CUSTOMER_CURATED_SQL})
+UNION ALL SELECT 'step_trainer_trusted', count(*) FROM ({STEP_TRAINER_TRUSTED_SQL})
+UNION ALL SELECT 'machine_learning_curated', count(*) FROM ({MACHINE_LEARNING_CURATED_SQL})"""
+
+CONSENT_AUDIT_SQL = f"""
+WITH ok_email AS (SELECT DISTINCT email FROM ({CUSTOMER_TRUSTED_SQL})),
+     ok_serial AS (SELECT DISTINCT serialNumber FROM ({CUSTOMER_TRUSTED_SQL}))
+SELECT 'accelerometer_trusted' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE user NOT IN (SELECT email FROM ok_email)) AS violating_rows
+FROM ({ACCELEROMETER_TRUSTED_SQL})
+UNION ALL
+SELECT 'step_trainer_trusted', count(*),
+       count(*) FILTER (WHERE serialnumber NOT IN (SELECT serialNumber FROM ok_serial))
+FROM ({STEP_TRAINER_TRUSTED_SQL})
+UNION ALL
+SELECT 'machine_learning_curated', count(*),
+       count(*) FILTER (WHERE user NOT IN (SELECT email FROM ok_email)
+                        OR serialnumber NOT IN (SELECT serialNumber FROM ok_serial))
+FROM ({MACHINE_LEARNING_CURATED_SQL})"""

@@ -245,3 +245,104 @@ def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per catalog artist."""
     return plays_per_catalog_artist(listen_events(spark, data_dir), song_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the reports return.
+
+_EVENT_COLS = ", ".join(LISTEN_EVENT_COLUMNS)
+_DISTINCT_PLAYS = f"(SELECT DISTINCT {_EVENT_COLS} FROM listen_events WHERE page = 'NextSong')"
+_DISTINCT_EVENTS = f"(SELECT DISTINCT {_EVENT_COLS} FROM listen_events)"
+_LISTENER = "CASE WHEN userId <> '' THEN userId END"
+_UTC_DATE = "CAST(make_timestamp((ts // 1000) * 1000000) AS DATE)"
+
+PLAYS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS hour_start,
+       count(*) AS plays, count(DISTINCT {_LISTENER}) AS listeners
+FROM {_DISTINCT_PLAYS} GROUP BY 1"""
+
+TOP_SONGS_BY_PLAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist ASC NULLS FIRST,
+                                song ASC NULLS FIRST) AS INTEGER) AS rank,
+       artist, song, plays
+FROM (SELECT artist, song, count(*) AS plays FROM {_DISTINCT_PLAYS} GROUP BY 1, 2)
+ORDER BY plays DESC, artist ASC NULLS FIRST, song ASC NULLS FIRST LIMIT 10"""
+
+DAILY_LEVEL_MIX_SQL = f"""
+SELECT {_UTC_DATE} AS play_date, level, count(*) AS plays, count(DISTINCT {_LISTENER}) AS listeners
+FROM {_DISTINCT_PLAYS} GROUP BY 1, 2"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId, userId, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       sum(length) FILTER (WHERE page = 'NextSong') AS listened_seconds
+FROM {_DISTINCT_EVENTS} WHERE sessionId IS NOT NULL GROUP BY 1, 2"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+SELECT userId, level, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events
+FROM {_DISTINCT_EVENTS} WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1, 2"""
+
+CHURNED_USERS_SQL = f"""
+WITH c AS (SELECT userId, ts, level FROM listen_events
+           WHERE page = 'Cancellation Confirmation' AND userId IS NOT NULL AND userId <> ''),
+     f AS (SELECT userId, min(ts) AS churn_ts FROM c GROUP BY 1)
+SELECT f.userId, f.churn_ts,
+       (SELECT count(*) FROM {_DISTINCT_PLAYS} p WHERE p.userId = f.userId AND p.ts < f.churn_ts)
+         AS plays_before,
+       (SELECT max(level) FROM c WHERE c.userId = f.userId AND c.ts = f.churn_ts) AS last_level
+FROM f"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_UTC_DATE} AS activity_date, count(DISTINCT {_LISTENER}) AS active_users,
+       count(DISTINCT sessionId) AS sessions, count(*) AS events
+FROM {_DISTINCT_EVENTS} GROUP BY 1"""
+
+CATALOG_MATCH_RATE_SQL = """
+WITH p AS (SELECT artist, song, length FROM listen_events WHERE page = 'NextSong'),
+     n AS (SELECT count(*) AS plays FROM p)
+SELECT 'title_artist_name' AS rule, n.plays,
+       (SELECT count(*) FROM p WHERE EXISTS (SELECT 1 FROM song_catalog s
+          WHERE s.title = p.song AND s.artist_name = p.artist)) AS matched
+FROM n
+UNION ALL SELECT 'title_artist_name_length', n.plays,
+       (SELECT count(*) FROM p WHERE EXISTS (SELECT 1 FROM song_catalog s
+          WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length))
+FROM n
+UNION ALL SELECT 'title_artist_name_rounded_length', n.plays,
+       (SELECT count(*) FROM p WHERE EXISTS (SELECT 1 FROM song_catalog s
+          WHERE s.title = p.song AND s.artist_name = p.artist
+            AND CAST(s.duration AS DECIMAL(18,0)) = CAST(p.length AS DECIMAL(18,0))))
+FROM n
+UNION ALL SELECT 'title_artist_id', n.plays,
+       (SELECT count(*) FROM p WHERE EXISTS (SELECT 1 FROM song_catalog s
+          WHERE s.title = p.song AND s.artist_id = p.artist))
+FROM n"""
+
+CATALOG_MATCH_RATE_SQL = f"""
+SELECT rule, plays, matched, matched / plays AS share FROM ({CATALOG_MATCH_RATE_SQL})"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT log_file, file_date, count(*) AS rows,
+       count(*) FILTER (WHERE event_date < file_date) AS late_rows,
+       CAST(coalesce(max(file_date - event_date) FILTER (WHERE event_date < file_date), 0)
+            AS INTEGER) AS max_days_late
+FROM (SELECT log_file, CAST(regexp_extract(log_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE)
+             AS file_date, {_UTC_DATE} AS event_date FROM listen_events)
+GROUP BY 1, 2"""
+
+DUPLICATE_EVENT_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM listen_events) AS total_rows,
+       (SELECT count(*) FROM {_DISTINCT_EVENTS}) AS distinct_events,
+       (SELECT count(*) FROM listen_events)
+         - (SELECT count(*) FROM (SELECT DISTINCT {_EVENT_COLS}, log_file FROM listen_events))
+         AS repeated_in_file,
+       (SELECT count(*) FROM (SELECT DISTINCT {_EVENT_COLS}, log_file FROM listen_events))
+         - (SELECT count(*) FROM {_DISTINCT_EVENTS}) AS repeated_across_files"""
+
+ARTIST_PLAY_COUNTS_SQL = f"""
+SELECT s.artist_id, count(*) AS plays, count(DISTINCT CASE WHEN p.userId <> '' THEN p.userId END)
+       AS listeners
+FROM {_DISTINCT_PLAYS} p
+JOIN (SELECT DISTINCT artist_id, artist_name, title FROM song_catalog) s
+  ON p.artist = s.artist_name AND p.song = s.title
+GROUP BY 1"""

@@ -19,6 +19,7 @@ from quaystone.functions import (
     identity_surrogate_key,
     truncate_utf8_bytes,
 )
+from quaystone.functions.text import number_text
 from quaystone.operators.latest import latest_per_key
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
@@ -46,7 +47,7 @@ def stage_events(events: DataFrame) -> DataFrame:
         F.col("location"),
         F.col("method"),
         F.col("page"),
-        F.col("registration").cast("string").alias("registration"),
+        number_text(F.col("registration").cast("double")).alias("registration"),
         F.col("sessionId").cast("string").alias("session_id"),
         F.col("song").alias("song_title"),
         F.col("status").cast("string").alias("status"),
@@ -261,3 +262,74 @@ def songplays_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs return.
+
+def _cut_sql(col: str, max_bytes: int = SONG_TEXT_BYTES) -> str:
+    """DuckDB: the longest whole-character prefix of ``col`` within the byte width."""
+    return (f"CASE WHEN octet_length(encode({col})) <= {max_bytes} THEN {col} ELSE "
+            f"left({col}, list_max(list_filter(range(0, length({col}) + 1), "
+            f"lambda k: octet_length(encode(left({col}, k))) <= {max_bytes}))) END")
+
+
+START_TIME_SQL = "make_timestamp((ts // 1000) * 1000000)"
+
+STAGED_EVENTS_SQL = """
+SELECT artist AS artist_id, auth, firstName AS first_name, gender,
+       CAST(itemInSession AS VARCHAR) AS item_in_session, lastName AS last_name, length,
+       level, location, method, page, CAST(registration AS VARCHAR) AS registration,
+       CAST(sessionId AS VARCHAR) AS session_id, song AS song_title,
+       CAST(status AS VARCHAR) AS status, CAST(ts AS VARCHAR) AS ts,
+       userAgent AS user_agent, userId AS user_id
+FROM listen_events"""
+
+STAGED_SONGS_SQL = f"""
+SELECT num_songs, {_cut_sql('artist_id')} AS artist_id, artist_latitude, artist_longitude,
+       {_cut_sql('artist_location')} AS artist_location,
+       {_cut_sql('artist_name')} AS artist_name, {_cut_sql('song_id')} AS song_id,
+       {_cut_sql('title')} AS title, duration, year
+FROM song_catalog"""
+
+DIM_USERS_SQL = """
+SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM listen_events WHERE page = 'NextSong'"""
+
+DIM_SONGS_SQL = f"""
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({STAGED_SONGS_SQL})"""
+
+DIM_ARTISTS_SQL = f"""
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM ({STAGED_SONGS_SQL})"""
+
+DIM_TIME_FROM_EVENTS_SQL = f"""
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day,
+       week(start_time) AS week, month(start_time) AS month, year(start_time) AS year,
+       dayofweek(start_time) AS weekday
+FROM (SELECT DISTINCT {START_TIME_SQL} AS start_time FROM listen_events)"""
+
+DIM_USERS_LATEST_SQL = """
+SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST,
+           (level = 'paid') DESC NULLS LAST, firstName DESC NULLS LAST,
+           lastName DESC NULLS LAST, gender DESC NULLS LAST, level DESC NULLS LAST) AS rn
+  FROM listen_events
+  WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '')
+WHERE rn = 1"""
+
+WAREHOUSE_STAR_COUNTS_SQL = f"""
+SELECT 'events_stage' AS table_name, count(*) AS row_count FROM listen_events
+UNION ALL SELECT 'songs_stage', count(*) FROM song_catalog
+UNION ALL SELECT 'songplays', count(*) FROM (
+  SELECT DISTINCT {START_TIME_SQL} AS start_time, e.userId, e.level, s.song_id, e.artist,
+         e.sessionId, e.location, e.userAgent
+  FROM listen_events e LEFT JOIN ({STAGED_SONGS_SQL}) s
+    ON e.artist = s.artist_id AND e.song = s.title
+  WHERE e.page = 'NextSong')
+UNION ALL SELECT 'users', count(*) FROM ({DIM_USERS_SQL})
+UNION ALL SELECT 'songs', count(*) FROM ({DIM_SONGS_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({DIM_ARTISTS_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({DIM_TIME_FROM_EVENTS_SQL})"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 
@@ -10,9 +12,26 @@ def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,0)": T.DecimalType(18, 0),
+}
+
+
 def struct(spec: str) -> T.StructType:
-    """Build a StructType from ``name type, name type`` text."""
-    return T._parse_datatype_string(spec)
+    """Build a StructType of nullable fields from ``name type, name type`` text
+    (the flat column types the tables use)."""
+    fields = []
+    for item in re.split(r",(?![^()]*\))", spec):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Activity log record (JSON logs), without the file it arrived in.

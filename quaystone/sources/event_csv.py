@@ -15,13 +15,12 @@ Two views of a folder:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quaystone import schemas
+from quaystone.sources.paths import relative_file_path
 
 # CSV dialect of the event files: comma separated, '"' quotes, quotes doubled.
 CSV_OPTIONS = {
@@ -32,13 +31,6 @@ CSV_OPTIONS = {
 }
 
 
-def _relative_path(root: str) -> Column:
-    """Path of the row's file relative to ``root``."""
-    tail = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
-    tail = "/" + tail.lstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), re.escape(tail) + "/(.*)$", 1)
-
-
 def read_event_csv(spark: SparkSession, root: str, fail_fast: bool = True) -> DataFrame:
     """Every data record of every CSV file under ``root`` (sub-folders
     included), typed by position with the 17-field header's names. Empty
@@ -50,7 +42,7 @@ def read_event_csv(spark: SparkSession, root: str, fail_fast: bool = True) -> Da
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
               .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE"))
     df = reader.csv(root)
-    return df.select(_relative_path(root).alias("file_name"), *schemas.EVENT_CSV.fieldNames())
+    return df.select(relative_file_path(root).alias("file_name"), *schemas.EVENT_CSV.fieldNames())
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
@@ -59,7 +51,7 @@ def read_text_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> Data
     read whole by one task (line numbers need the file's order)."""
     files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).text(root, wholetext=True))
-    files = files.select(_relative_path(root).alias("file_name"), "value")
+    files = files.select(relative_file_path(root).alias("file_name"), "value")
     body = F.regexp_replace("value", r"\r?\n$", "")
     lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
     return (lines.where(~((F.col("pos") == 0) & (F.col("line") == "")))
