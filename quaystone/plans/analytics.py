@@ -16,8 +16,12 @@ from quaystone.plans import lakehouse
 from quaystone.plans.reports import listener
 from quaystone.sources.tables import device_customers, listen_events
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size (log2 of the register count) of the HyperLogLog sketches. A sketch is
+# exact while a group has few distinct values (list and set modes), so small
+# groups cost little; 2^12 registers give about 1.6% standard error and 2^14
+# about 0.8%.
+SONG_SKETCH_LG_K = 12
+DAY_SKETCH_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -25,16 +29,18 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 # ---------------------------------------------------------------- sketches
 
-def listeners_per_song_estimate(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct listeners per (artist, song) with at least one play."""
+def listeners_per_song_estimate(events: DataFrame, lg_k: int = SONG_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct listeners per (artist, song) with at least one play,
+    from mergeable HyperLogLog sketches (partial sketches combine on the map
+    side; a song's sketch never exceeds 2^lg_k registers)."""
     return song_plays(events).groupBy("artist", "song").agg(
-        F.approx_count_distinct(listener(), rsd).alias("listeners_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(listener(), lg_k)).alias("listeners_est"))
 
 
-def daily_active_users_estimate(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def daily_active_users_estimate(events: DataFrame, lg_k: int = DAY_SKETCH_LG_K) -> DataFrame:
     """Estimated distinct listeners per UTC date."""
     return events.groupBy(epoch_millis_to_date("ts").alias("activity_date")).agg(
-        F.approx_count_distinct(listener(), rsd).alias("active_users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(listener(), lg_k)).alias("active_users_est"))
 
 
 def play_length_quantiles(events: DataFrame, quantiles=QUANTILES,

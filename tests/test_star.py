@@ -55,8 +55,19 @@ def test_warehouse_fact_keys_are_distinct(spark, sf_small, duck):
 def test_layout_write_keeps_rows_and_buckets(spark, sf_small):
     stored = warehouse.songplays_layout_write(spark, sf_small)
     assert stored.count() == warehouse.songplays_by_artist_id(spark, sf_small).count()
-    plan = stored.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
+    root = work_dir(spark, "test-layout")
+    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
+    warehouse.rebuild_star(spark, listen_events(spark, sf_small), song_catalog(spark, sf_small),
+                           db, root, buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{db}.songplays").join(spark.table(f"{db}.users"), "user_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan, plan
+    files = spark.table(f"{db}.songplays").inputFiles()
+    assert all(f.endswith(".zstd.parquet") for f in files)
 
 
 def _users_table(spark):
