@@ -84,9 +84,12 @@ def plays_per_window_stream(events: DataFrame, watermark: str = "7 days",
 
 
 def run_plays_per_window(spark: SparkSession, root: str, out: str, checkpoint: str,
-                         watermark: str = "7 days", files_per_trigger: int = 1) -> None:
+                         watermark: str = "7 days", files_per_trigger: int = 8) -> None:
     """Count plays per ten-minute window as log files arrive; windows are
-    appended to ``out`` once the watermark passes them."""
+    appended to ``out`` once the watermark passes them. Rows older than the
+    watermark of the batch they arrive in are dropped, so with a tight
+    watermark the number of files per micro-batch matters (one file per
+    batch replays the delivery file by file)."""
     agg = plays_per_window_stream(log_stream(spark, root, files_per_trigger), watermark)
     run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
@@ -120,7 +123,7 @@ def listening_sessions_stream(events: DataFrame, watermark: str = "7 days",
 
 
 def run_listening_sessions(spark: SparkSession, root: str, out: str, checkpoint: str,
-                           watermark: str = "7 days", files_per_trigger: int = 1) -> None:
+                           watermark: str = "7 days", files_per_trigger: int = 8) -> None:
     """Sessionize plays as log files arrive; each session is appended once the
     watermark passes its end."""
     agg = listening_sessions_stream(log_stream(spark, root, files_per_trigger), watermark)
