@@ -26,6 +26,7 @@ from quaystone.functions import (
 from quaystone.plans import quality
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
+from quaystone.sources.json_files import month_folder, read_json_by_name
 from quaystone.sources.tables import listen_events, song_catalog
 
 # Width of every staged text column, in UTF-8 bytes.
@@ -289,6 +290,16 @@ def run_hourly_star(spark: SparkSession, events: DataFrame, songs: DataFrame, da
     return tbl.table_row_counts(spark, names)
 
 
+def run_hourly_star_from_files(spark: SparkSession, log_template: str, run_time: dt.datetime,
+                               song_path: str, database: str, **options) -> DataFrame:
+    """One scheduled run over files: the log folder of the run time's month
+    (``log_template`` with ``{year}`` and ``{month}``) and all song files,
+    both loaded by key name; see ``run_hourly_star`` for the options."""
+    events = read_json_by_name(spark, month_folder(log_template, run_time), schemas.LISTEN_EVENT)
+    songs = read_json_by_name(spark, song_path, schemas.SONG)
+    return run_hourly_star(spark, events, songs, database, **options)
+
+
 def log_month_prefix(run_time: dt.datetime) -> str:
     """The log folder of the run time's month: ``log_data/YYYY/MM/``."""
     return LOG_MONTH_TEMPLATE.format(year=run_time.year, month=run_time.month)

@@ -23,6 +23,7 @@ from quaystone.functions.text import number_text
 from quaystone.operators.latest import latest_per_key
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
+from quaystone.sources.json_files import read_json_by_name, read_json_by_paths
 from quaystone.sources.tables import listen_events, song_catalog
 
 # Width of the song staging text columns, in UTF-8 bytes.
@@ -222,7 +223,15 @@ def write_layout(df: DataFrame, table: str, location: str, buckets: int | None =
 
 def rebuild_star(spark: SparkSession, events: DataFrame, songs: DataFrame, database: str,
                  root: str, buckets: int = 64) -> DataFrame:
-    """Drop and rebuild the seven warehouse tables from raw log and song rows.
+    """Drop and rebuild the seven warehouse tables from raw log and song rows;
+    see ``rebuild_star_staged``."""
+    return rebuild_star_staged(spark, stage_events(events), stage_songs(songs), database,
+                               root, buckets)
+
+
+def rebuild_star_staged(spark: SparkSession, events_stage: DataFrame, songs_stage: DataFrame,
+                        database: str, root: str, buckets: int = 64) -> DataFrame:
+    """Drop and rebuild the seven warehouse tables from staging rows.
 
     Staging tables are written first and the star is built from the stored
     staging rows, so every table of a run derives from one snapshot. Plays
@@ -231,8 +240,8 @@ def rebuild_star(spark: SparkSession, events: DataFrame, songs: DataFrame, datab
     Returns one row per table with its stored row count."""
     names = {t: f"{database}.{t}" for t in WAREHOUSE_TABLES}
     tbl.reset_tables(spark, {names[t]: s for t, s in WAREHOUSE_TABLES.items()})
-    tbl.load_truncate_insert(spark, stage_events(events), names["events_stage"])
-    tbl.load_truncate_insert(spark, stage_songs(songs), names["songs_stage"])
+    tbl.load_truncate_insert(spark, events_stage, names["events_stage"])
+    tbl.load_truncate_insert(spark, songs_stage, names["songs_stage"])
     ev = spark.table(names["events_stage"])
     so = spark.table(names["songs_stage"])
     for t in ("songplays", "users", "songs", "artists", "time"):
@@ -247,6 +256,17 @@ def rebuild_star(spark: SparkSession, events: DataFrame, songs: DataFrame, datab
     return tbl.table_row_counts(spark, names)
 
 
+def rebuild_star_from_files(spark: SparkSession, log_path: str, log_json_paths: list[str],
+                            song_path: str, database: str, root: str,
+                            buckets: int = 64) -> DataFrame:
+    """Rebuild the star from the raw files: JSON log lines loaded by position
+    through ``log_json_paths`` (one path per staging column) and song files
+    loaded by key name from their nested folders."""
+    events_stage = read_json_by_paths(spark, log_path, log_json_paths, schemas.EVENTS_STAGE)
+    songs_stage = stage_songs(read_json_by_name(spark, song_path, schemas.SONG))
+    return rebuild_star_staged(spark, events_stage, songs_stage, database, root, buckets)
+
+
 def warehouse_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse star from the input folder into a fresh namespace
     under the shared work folder; one row per table with its row count."""
