@@ -190,6 +190,38 @@ def plays_per_catalog_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.countDistinct(listener()).alias("listeners"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Per UTC week (starting Monday): listeners with a play that week, how
+    many of them play again in the following week, and that share. Plays are
+    first reduced to distinct (listener, week) pairs, so only those pairs are
+    shuffled for the week-to-week join."""
+    week = F.date_trunc("week", epoch_millis_to_timestamp("ts")).cast("date")
+    pairs = (song_plays(events).where(listener().isNotNull())
+             .select("userId", week.alias("week_start")).distinct())
+    nxt = pairs.select(F.col("userId").alias("_u"), F.date_sub("week_start", 7).alias("_w"))
+    joined = pairs.join(nxt, (pairs["userId"] == nxt["_u"]) & (pairs["week_start"] == nxt["_w"]),
+                        "left")
+    return joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count("_u").alias("retained")).select(
+        "week_start", "listeners", "retained",
+        (F.col("retained") / F.col("listeners")).alias("retention"))
+
+
+def catalog_conflicts(songs: DataFrame) -> DataFrame:
+    """Catalog entries that disagree with themselves: artist ids listed with
+    several names or several locations, and titles shared by several song
+    ids. One row per (conflict, key) with the number of distinct values."""
+    def several(key: str, value: str, kind: str) -> DataFrame:
+        return (songs.groupBy(key).agg(F.countDistinct(value).alias("distinct_values"))
+                .where(F.col("distinct_values") > 1)
+                .select(F.lit(kind).alias("conflict"), F.col(key).alias("key"),
+                        "distinct_values"))
+    return (several("artist_id", "artist_name", "artist_name")
+            .unionByName(several("artist_id", "artist_location", "artist_location"))
+            .unionByName(several("title", "song_id", "title")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +274,16 @@ def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_counts(listen_events(spark, data_dir))
 
 
+def weekly_listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's listeners who play again the next week."""
+    return weekly_retention(listen_events(spark, data_dir))
+
+
+def song_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids with several names or locations, titles with several songs."""
+    return catalog_conflicts(song_catalog(spark, data_dir))
+
+
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per catalog artist."""
     return plays_per_catalog_artist(listen_events(spark, data_dir), song_catalog(spark, data_dir))
@@ -346,3 +388,22 @@ FROM {_DISTINCT_PLAYS} p
 JOIN (SELECT DISTINCT artist_id, artist_name, title FROM song_catalog) s
   ON p.artist = s.artist_name AND p.song = s.title
 GROUP BY 1"""
+
+WEEKLY_LISTENER_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT userId,
+                  CAST(date_trunc('week', make_timestamp((ts // 1000) * 1000000)) AS DATE) AS week_start
+           FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '')
+SELECT a.week_start, count(*) AS listeners, count(b.userId) AS retained,
+       count(b.userId) / count(*) AS retention
+FROM p a LEFT JOIN p b ON a.userId = b.userId AND b.week_start = a.week_start + 7
+GROUP BY 1"""
+
+SONG_CATALOG_CONFLICTS_SQL = """
+SELECT 'artist_name' AS conflict, artist_id AS key, count(DISTINCT artist_name) AS distinct_values
+FROM song_catalog GROUP BY 2 HAVING count(DISTINCT artist_name) > 1
+UNION ALL
+SELECT 'artist_location', artist_id, count(DISTINCT artist_location)
+FROM song_catalog GROUP BY 2 HAVING count(DISTINCT artist_location) > 1
+UNION ALL
+SELECT 'title', title, count(DISTINCT song_id)
+FROM song_catalog GROUP BY 2 HAVING count(DISTINCT song_id) > 1"""

@@ -32,6 +32,8 @@ CASES = [
     (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
     (reports.duplicate_event_report, reports.DUPLICATE_EVENT_REPORT_SQL),
     (reports.artist_play_counts, reports.ARTIST_PLAY_COUNTS_SQL),
+    (reports.weekly_listener_retention, reports.WEEKLY_LISTENER_RETENTION_SQL),
+    (reports.song_catalog_conflicts, reports.SONG_CATALOG_CONFLICTS_SQL),
 ]
 
 
