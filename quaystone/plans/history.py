@@ -101,16 +101,18 @@ def keyed_frames(records: DataFrame) -> dict[str, DataFrame]:
 def validate_records(lines: DataFrame) -> DataFrame:
     """Bad data records of CSV files given as physical lines: ``field_count``
     when a record does not have exactly 17 fields, else ``bad_number`` when a
-    numeric field is not a number of its type. Header lines are skipped."""
+    numeric field is not a number of its type. Header lines are skipped. Each
+    record is tokenized once; the checks read the parsed fields."""
     recs = csv_records(lines).where(F.col("record_no") > 1)
     n = len(schemas.EVENT_CSV_HEADER)
-    fields = parse_text_fields("record")
+    parsed = recs.select("file_name", "line_no", field_count("record").alias("fields"),
+                         parse_text_fields("record").alias("f"))
     numeric_bad = F.lit(False)
     for name, to in schemas.EVENT_CSV_NUMERIC.items():
-        numeric_bad = numeric_bad | bad_number(fields[name], to)
-    reason = (F.when(field_count("record") != n, F.lit("field_count"))
+        numeric_bad = numeric_bad | bad_number(F.col(f"f.{name}"), to)
+    reason = (F.when(F.col("fields") != n, F.lit("field_count"))
               .when(numeric_bad, F.lit("bad_number")))
-    return (recs.select("file_name", "line_no", reason.alias("reason"))
+    return (parsed.select("file_name", "line_no", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

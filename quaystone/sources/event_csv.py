@@ -80,9 +80,12 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 
 def field_count(record: Column | str) -> Column:
-    """Number of fields of a CSV record: commas outside quotes, plus one."""
+    """Number of fields of a CSV record: commas outside quotes, plus one.
+    Quoted runs (a doubled quote is two adjacent runs) are removed first, so
+    the count is one linear pass over the text."""
     rec = F.col(record) if isinstance(record, str) else record
-    return F.regexp_count(rec, F.lit(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')) + 1
+    bare = F.regexp_replace(rec, r'"[^"]*"', "")
+    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
 def parse_text_fields(record: Column | str) -> Column:
