@@ -170,7 +170,7 @@ def run_event_dedup(spark: SparkSession, root: str, out: str, checkpoint: str,
 # ---------------------------------------------------------------- songplays
 
 def run_songplays_append(spark: SparkSession, root: str, songs: DataFrame, out: str,
-                         checkpoint: str, files_per_trigger: int = 8) -> None:
+                         checkpoint: str, files_per_trigger: int = 32) -> None:
     """Append hourly-star fact rows for each newly arrived log file: a
     stream-static join of the typed plays with the staged songs."""
     events = log_stream(spark, root, files_per_trigger)
@@ -184,7 +184,7 @@ def run_songplays_append(spark: SparkSession, root: str, songs: DataFrame, out:
 # ---------------------------------------------------------------- running totals
 
 def run_song_play_totals(spark: SparkSession, root: str, out: str, checkpoint: str,
-                         files_per_trigger: int = 8) -> None:
+                         files_per_trigger: int = 32) -> None:
     """Keep running play counts per (artist, song): each micro-batch appends the
     totals it changed, tagged with the batch id, to ``out``."""
     plays = log_stream(spark, root, files_per_trigger).where(F.col("page") == "NextSong")
