@@ -27,7 +27,10 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a quoted CSV data set back as text columns, exactly as written."""
+    """Read a quoted CSV data set back as text columns, exactly as written.
+    The writer never writes a null (every field is quoted text), so an empty
+    field read back is the empty string."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.schema(schema).options(**QUOTED_CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    df = (spark.read.schema(schema).options(**QUOTED_CSV_OPTIONS)
+          .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
