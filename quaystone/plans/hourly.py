@@ -490,3 +490,40 @@ FROM ({HOURLY_DIM_USERS_SQL}) WHERE userid IS NULL
 UNION ALL
 SELECT 'songplays_nonempty', CASE WHEN count(*) > 0 THEN '1' ELSE '0' END, '1', count(*) > 0
 FROM ({HOURLY_SONGPLAYS_SQL})"""
+
+HOURLY_STAR_BACKFILL_SQL = HOURLY_SONGPLAYS_SQL.replace(
+    "FROM listen_events",
+    "FROM listen_events WHERE starts_with(log_file, (SELECT regexp_extract(min(log_file), "
+    "'^(log_data/[0-9]{4}/[0-9]{2}/)', 1) FROM listen_events))")
+
+
+def _contract_sql() -> str:
+    """Rule violation counts of the hourly star, one row per rule and column."""
+    tables = {"songplays": HOURLY_SONGPLAYS_SQL, "users": HOURLY_DIM_USERS_SQL,
+              "songs": HOURLY_DIM_SONGS_SQL, "artists": HOURLY_DIM_ARTISTS_SQL,
+              "time": DIM_TIME_FROM_PLAYS_SQL}
+    text = {"songplays": ["playid", "level", "songid", "artistid", "location", "user_agent"],
+            "users": ["first_name", "last_name", "gender", "level"],
+            "songs": ["songid", "title", "artistid"],
+            "artists": ["artistid", "name", "location"],
+            "time": ["month", "weekday"]}
+    parts = []
+    for t, sql in tables.items():
+        for c in NOT_NULL.get(t, []):
+            parts.append(f"SELECT '{t}' AS table_name, 'not_null' AS rule, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS violations, true AS rejects_load "
+                         f"FROM ({sql})")
+        for c in text[t]:
+            width = 32 if (t, c) == ("songplays", "playid") else TEXT_BYTES
+            parts.append(f"SELECT '{t}', 'max_bytes', '{c}', "
+                         f"count(*) FILTER (WHERE octet_length(encode({c})) > {width}), true "
+                         f"FROM ({sql})")
+        key = HOURLY_CONTRACT.primary_key.get(t)
+        if key:
+            parts.append(f"SELECT '{t}', 'primary_key', '{key}', coalesce(sum(n), 0), false "
+                         f"FROM (SELECT count(*) AS n FROM ({sql}) WHERE {key} IS NOT NULL "
+                         f"GROUP BY {key} HAVING count(*) > 1)")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_CONTRACT_SQL = _contract_sql()
