@@ -410,7 +410,7 @@ HOURLY_CONTRACT = quality.TableContract(
 )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the input tables that state what the jobs return.
 
 _START_TIME_SQL = "make_timestamp((ts // 1000) * 1000000)"

@@ -258,7 +258,7 @@ def json_zone_write_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_json_zone(spark, path, schemas.CUSTOMER)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the input tables that state what the jobs return.
 
 CUSTOMER_TRUSTED_SQL = """

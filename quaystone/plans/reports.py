@@ -289,7 +289,7 @@ def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_per_catalog_artist(listen_events(spark, data_dir), song_catalog(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the input tables that state what the reports return.
 
 _EVENT_COLS = ", ".join(LISTEN_EVENT_COLUMNS)

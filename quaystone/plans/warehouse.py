@@ -290,7 +290,7 @@ def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the input tables that state what the jobs return.
 
 def _cut_sql(col: str, max_bytes: int = SONG_TEXT_BYTES) -> str:

@@ -1,4 +1,4 @@
-"""Lakehouse zones and usage reports against their reference SQL, plus the
+"""Lakehouse zones and usage reports against their expected-result SQL, plus the
 consent property and a JSON round trip."""
 
 import pytest
@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, job, sql):
+def test_matches_expected_sql(spark, sf_small, duck, job, sql):
     assert_same_rows(job(spark, sf_small).collect(), duck.execute(sql).fetchall())
 
 

@@ -1,4 +1,4 @@
-"""Warehouse and hourly star jobs: results against their reference SQL, load
+"""Warehouse and hourly star jobs: results against their expected-result SQL, load
 modes, and the declared column rules."""
 
 import pytest
@@ -36,7 +36,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, duck, job, sql):
+def test_matches_expected_sql(spark, sf_small, duck, job, sql):
     assert_same_rows(job(spark, sf_small).collect(), duck.execute(sql).fetchall())
 
 
