@@ -7,11 +7,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quaystone.functions import epoch_millis_to_date
 from quaystone.operators.dedup import distinct_plays, song_plays
 from quaystone.operators.graph import bipartite_components, weighted_pagerank
+from quaystone.operators.sequence import with_successor
 from quaystone.plans import lakehouse
 from quaystone.plans.reports import listener
 from quaystone.sources.tables import device_customers, listen_events
@@ -92,9 +92,9 @@ def transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     plays = distinct_plays(events).where(
         F.col("sessionId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     node = F.struct("artist", "song")
-    w = Window.partitionBy("sessionId").orderBy("itemInSession", "ts")
-    steps = plays.select(node.alias("src"), F.lead(node).over(w).alias("dst"))
-    edges = (steps.where(F.col("dst").isNotNull()).groupBy("src", "dst")
+    steps = with_successor(plays, "sessionId", "itemInSession", ["ts"], node, "dst")
+    edges = (steps.where(F.col("dst").isNotNull())
+             .groupBy(F.col("value").alias("src"), "dst")
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     nodes = plays.select(node.alias("node")).distinct()
     ranks = weighted_pagerank(edges, nodes, damping)

@@ -2,6 +2,8 @@
 computed in the test."""
 
 import math
+
+from pyspark.sql import functions as F
 from collections import defaultdict
 
 import numpy as np
@@ -81,13 +83,23 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[v], want[v], abs_tol=1e-9)
 
 
-def test_song_transition_rank_sums_to_one(spark, sf_small, duck):
+def test_song_transition_rank_matches_power_iteration(spark, sf_small, duck):
     rows = analytics.song_transition_rank(spark, sf_small).collect()
-    n = duck.execute("""SELECT count(DISTINCT (artist, song)) FROM listen_events
+    plays = """SELECT DISTINCT * EXCLUDE (log_file) FROM listen_events
         WHERE page = 'NextSong' AND sessionId IS NOT NULL AND artist IS NOT NULL
-          AND song IS NOT NULL""").fetchone()[0]
-    assert len(rows) == n
-    assert abs(sum(r["rank"] for r in rows) - 1.0) < 1e-6
+          AND song IS NOT NULL"""
+    nodes = [tuple(r) for r in duck.execute(f"SELECT DISTINCT artist, song FROM ({plays})").fetchall()]
+    edges = duck.execute(f"""SELECT a, s, na, ns, count(*) FROM (
+        SELECT artist AS a, song AS s,
+               lead(artist) OVER w AS na, lead(song) OVER w AS ns
+        FROM ({plays}) WINDOW w AS (PARTITION BY sessionId ORDER BY itemInSession, ts))
+        WHERE na IS NOT NULL GROUP BY ALL""").fetchall()
+    want = _power_iteration(nodes, [((a, s), (na, ns), float(w)) for a, s, na, ns, w in edges])
+    got = {(r["artist"], r["song"]): r["rank"] for r in rows}
+    assert set(got) == set(want)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for k, v in want.items():
+        assert math.isclose(got[k], v, abs_tol=1e-9)
 
 
 def test_regression_matches_least_squares(spark, sf_small):
@@ -156,3 +168,23 @@ def test_step_detector_reports_held_out_scores(spark, sf_small):
     total = ml.dropna(subset=["x", "y", "z", "distancefromobject"]).count()
     assert r["n_train"] + r["n_test"] == total
     assert 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_successor_across_blocks_matches_sorting(spark):
+    from quaystone.operators.sequence import with_successor
+    import random
+    rng = random.Random(3)
+    # Made-up sessions: one long session, short ones, gaps in the positions,
+    # ties on position broken by time, and a row without a position.
+    rows = [(1, i * 3, i, f"s{i}") for i in range(40)]
+    rows += [(2, 0, 5, "a"), (2, 0, 4, "b"), (2, 7, 1, "c"), (3, 2, 0, "solo"), (4, None, 0, "x")]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g int, pos int, ts int, v string")
+    got = {(r["g"], r["value"]): r["nxt"] for r in
+           with_successor(df, "g", "pos", ["ts"], F.col("v"), "nxt", block_size=4).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == g and r[1] is not None), key=lambda r: (r[1], r[2]))
+        for a, b in zip(seq, seq[1:] + [None]):
+            want[(g, a[3])] = b[3] if b else None
+    assert got == want
