@@ -71,6 +71,11 @@ EVENT_EXTRACT_COLUMNS = [
     "artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
     "location", "sessionId", "song", "userId"]
 
+# The extract read back typed, by position.
+EVENT_EXTRACT_TYPED = struct(
+    "artist string, firstName string, gender string, itemInSession int, lastName string, "
+    "length double, level string, location string, sessionId int, song string, userId int")
+
 # Warehouse staging tables.
 EVENTS_STAGE = struct(
     "artist_id string, auth string, first_name string, gender string, "

@@ -34,3 +34,11 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     df = (spark.read.schema(schema).options(**QUOTED_CSV_OPTIONS)
           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
+
+
+def read_quoted_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a quoted CSV data set binding columns by position to ``schema``
+    and typing them; empty fields are null, and text that is not a number of
+    a numeric column's type fails the read."""
+    return (spark.read.schema(schema).options(**QUOTED_CSV_OPTIONS)
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaystone.schemas import COLUMN_COMMENTS
@@ -76,3 +77,23 @@ def described_columns(spark: SparkSession, tables: Mapping[str, str]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def append_to_zone_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Append rows to a registered JSON zone table. Columns of ``df`` that the
+    table lacks are first added to the catalog entry (``ALTER TABLE ADD
+    COLUMNS``), so readers of the table see them; columns the batch lacks are
+    written as null."""
+    current = {f.name.lower(): f for f in spark.table(table).schema.fields}
+    new = [f for f in df.schema.fields if f.name.lower() not in current]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    target = spark.table(table).schema
+    by_name = {c.lower(): c for c in df.columns}
+    aligned = df.select(*[
+        (df[by_name[f.name.lower()]] if f.name.lower() in by_name else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in target.fields])
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    write_json_zone(aligned, location, mode="append")
+    spark.sql(f"REFRESH TABLE {table}")

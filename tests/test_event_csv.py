@@ -142,3 +142,13 @@ def test_quoted_extract_round_trip(spark, folder, tmp_path):
     assert all(v is not None for r in back for v in r)
     raw = spark.read.text(path).collect()
     assert raw[0][0].startswith('"artist","firstName"')
+
+
+def test_extract_read_back_typed(spark, folder):
+    from quaystone.sinks.csv_files import read_quoted_csv_typed
+    path = work_dir(spark, "test-extract-typed")
+    write_quoted_csv(h.event_extract(read_event_csv(spark, folder)), path)
+    rows = read_quoted_csv_typed(spark, path, schemas.EVENT_EXTRACT_TYPED).collect()
+    assert len(rows) == 6
+    assert {(r["sessionId"], r["itemInSession"]) for r in rows} >= {(10, 0), (11, 2)}
+    assert all(isinstance(r["length"], float) for r in rows if r["length"] is not None)

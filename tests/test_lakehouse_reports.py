@@ -109,3 +109,20 @@ def test_reports_do_not_change_with_partitions(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert base == again
+
+
+def test_zone_table_append_adds_new_columns(spark):
+    from quaystone.sinks import tables as tbl
+    root = work_dir(spark, "test-zone-append")
+    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
+    table = f"{db}.accelerometer_trusted"
+    # Readings made up for the test; the second batch brings a new column.
+    first = spark.createDataFrame([("a@x.org", 1, 0.1, 0.2, 0.3)], schemas.ACCELEROMETER)
+    zones.write_json_zone(first, f"{root}/acc")
+    zones.register_zone_table(spark, table, f"{root}/acc", schemas.ACCELEROMETER,
+                              zones.lineage_properties("test", "r1"))
+    second = first.withColumn("appVersion", F.lit("4.1")).withColumn("timestamp", F.lit(2))
+    zones.append_to_zone_table(spark, second, table)
+    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    assert spark.table(table).columns[-1] == "appVersion"
+    assert rows == [("a@x.org", 1, 0.1, 0.2, 0.3, None), ("a@x.org", 2, 0.1, 0.2, 0.3, "4.1")]
