@@ -181,13 +181,17 @@ def duplicate_counts(events: DataFrame) -> DataFrame:
 
 def plays_per_catalog_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays and listeners per catalog artist_id; a play belongs to every
-    artist whose catalog row has its artist name and title."""
-    plays = distinct_plays(events).select("artist", "song", "userId")
+    artist whose catalog row has its artist name and title. Plays are first
+    counted per (artist, song, user), so the join sees one row per listener
+    of a song however often it was played."""
+    per_user = (distinct_plays(events).groupBy("artist", "song", "userId")
+                .agg(F.count(F.lit(1)).alias("n")))
     cat = songs.select("artist_id", F.col("artist_name").alias("_name"),
                        F.col("title").alias("_title")).distinct()
-    matched = plays.join(cat, (plays["artist"] == cat["_name"]) & (plays["song"] == cat["_title"]))
+    matched = per_user.join(
+        cat, (per_user["artist"] == cat["_name"]) & (per_user["song"] == cat["_title"]))
     return matched.groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct(listener()).alias("listeners"))
+        F.sum("n").alias("plays"), F.countDistinct(listener()).alias("listeners"))
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:

@@ -50,13 +50,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quaystone-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def new_database(spark: SparkSession, prefix: str, location: str | None = None) -> str:
-    """Create a uniquely named database (namespace) and return its name."""
-    name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name
