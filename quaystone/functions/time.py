@@ -26,6 +26,19 @@ def epoch_millis_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("SECOND", secs, F.expr(_EPOCH_NTZ))
 
 
+def epoch_millis_floor_to_timestamp(ms: Column | str, unit_ms: int) -> Column:
+    """UTC timestamp (``timestamp_ntz``) of an epoch-ms value truncated to a
+    whole multiple of ``unit_ms`` (3600000 for the hour), by integer
+    arithmetic on the epoch value, so no session time zone is involved."""
+    ms = _col(ms).cast("bigint")
+    return epoch_millis_to_timestamp(ms - F.pmod(ms, F.lit(unit_ms)))
+
+
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before a date (a pure date operation)."""
+    return F.trunc(_col(day), "week")
+
+
 def epoch_millis_to_date(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-ms value."""
     return F.to_date(epoch_millis_to_timestamp(ms))

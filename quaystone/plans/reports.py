@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quaystone.functions import epoch_millis_to_date, epoch_millis_to_timestamp
+from quaystone.functions import epoch_millis_to_date
+from quaystone.functions.time import epoch_millis_floor_to_timestamp, week_start
 from quaystone.functions.text import round_to_whole_decimal
 from quaystone.operators.dedup import distinct_events, distinct_plays, song_plays
 from quaystone.schemas import LISTEN_EVENT_COLUMNS
@@ -29,7 +30,7 @@ def listener(col: str = "userId"):
 def plays_by_hour(events: DataFrame) -> DataFrame:
     """Plays and distinct listeners per UTC hour."""
     plays = distinct_plays(events)
-    hour = F.date_trunc("hour", epoch_millis_to_timestamp("ts")).cast("timestamp_ntz")
+    hour = epoch_millis_floor_to_timestamp("ts", 3_600_000)
     return plays.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct(listener()).alias("listeners"))
 
@@ -199,7 +200,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     many of them play again in the following week, and that share. Plays are
     first reduced to distinct (listener, week) pairs, so only those pairs are
     shuffled for the week-to-week join."""
-    week = F.date_trunc("week", epoch_millis_to_timestamp("ts")).cast("date")
+    week = week_start(epoch_millis_to_date("ts"))
     pairs = (song_plays(events).where(listener().isNotNull())
              .select("userId", week.alias("week_start")).distinct())
     nxt = pairs.select(F.col("userId").alias("_u"), F.date_sub("week_start", 7).alias("_w"))

@@ -75,3 +75,19 @@ def test_full_name_and_number_text(spark):
     rows = df.select(full_name("f", "l"), number_text("r")).collect()
     assert [r[0] for r in rows] == ["Ann Lee", " ", "A "]
     assert [r[1] for r in rows] == ["1707403622333.0", "1.5", None]
+
+
+def test_hash_key_and_hour_in_a_zone_with_a_dst_gap(spark):
+    # 2025-03-09 02:11:19 UTC wall clock does not exist in New York.
+    from quaystone.functions.time import epoch_millis_floor_to_timestamp
+    ms = 1741486279000
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            hash_surrogate_key(F.lit(546), epoch_millis_to_timestamp(F.lit(ms))).alias("k"),
+            epoch_millis_floor_to_timestamp(F.lit(ms), 3_600_000).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    import hashlib
+    assert row["k"] == hashlib.md5(b"5462025-03-09 02:11:19").hexdigest()
+    assert row["h"] == dt.datetime(2025, 3, 9, 2, 0, 0)
