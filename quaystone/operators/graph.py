@@ -41,18 +41,18 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
 
 
 def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-10, max_iterations: int = 300,
-                      checkpoint_every: int = 10) -> DataFrame:
+                      tolerance: float = 1e-10, max_iterations: int = 300) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)`` and the node
     set ``nodes(node)``: rank(v) = (1-d)/N + d * (sum over u->v of
     rank(u) * w(u,v) / W(u) + (mass of nodes without out-edges) / N),
     ranks summing to 1. Iterates until the L1 change is below ``tolerance``.
 
-    Each iteration joins the previous ranks once (to the edge shares) and sums
-    the inflow per node, so the plan grows by one join per iteration; ranks
-    are cached and checkpointed every ``checkpoint_every`` iterations. One
-    small aggregate per iteration brings back two numbers: the change and the
-    mass of nodes without out-edges. Returns ``node, rank``."""
+    Each iteration joins the edge shares with the current ranks, sums the
+    inflow per node and joins it back to the ranks, keeping the old rank in
+    the same row. The new ranks are checkpointed (so every iteration starts
+    from a stored table, never a growing plan) and one aggregate over them
+    returns two numbers: the L1 change and the mass of nodes without
+    out-edges for the next step. Returns ``node, rank``."""
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -61,26 +61,24 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
              .checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = (nodes.join(has_out, "node", "left")
-            .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))).checkpoint()
-    ranks = base.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = (nodes.join(has_out, "node", "left")
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                     F.lit(1.0 / n).alias("rank"))).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         flow = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (base.join(flow, base["node"] == flow["dst"], "left")
-               .select("node", "has_out",
-                       (F.lit((1.0 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                            + F.lit(dangling / n))).alias("rank")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        old = ranks.select("node", F.col("rank").alias("old"))
-        stats = (new.join(old, "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
+        cached = (ranks.join(flow, ranks["node"] == flow["dst"], "left")
+                  .select("node", "has_out", F.col("rank").alias("old"),
+                          (F.lit((1.0 - damping) / n)
+                           + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
+                                               + F.lit(dangling / n))).alias("rank"))
+                  .persist())
+        new = cached.checkpoint()
+        cached.unpersist()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tolerance:
             break
