@@ -119,3 +119,23 @@ def test_sensor_pairing_and_incremental_promote(spark, tmp_path):
     assert sorted(r["distanceFromObject"] for r in pairs) == [100, 101, 102, 103, 104]
     promoted = spark.read.parquet(f"{base}/i").collect()
     assert len(promoted) == 5 and {r["user"] for r in promoted} == {"a@x.org"}
+
+
+def test_tight_watermark_drops_late_copies(spark, tmp_path):
+    root = _deliver(tmp_path)
+    base = work_dir(spark, "t-tight")
+    out, ck = f"{base}/w", f"{base}/ck"
+    lj.run_plays_per_window(spark, root, out, ck, watermark="1 hour", files_per_trigger=1)
+    _write_log(root, 2, DAY2, 1_600_000_100)
+    lj.run_plays_per_window(spark, root, out, ck, watermark="1 hour", files_per_trigger=1)
+    # A later file re-sends a day-1 play after the watermark has passed day 1.
+    _write_log(root, 3, [_event(BASE + 1 * MIN)], 1_600_000_200)
+    lj.run_plays_per_window(spark, root, out, ck, watermark="1 hour", files_per_trigger=1)
+    windows = {r["window_start"].strftime("%d %H:%M"): r["plays"]
+               for r in lj.plays_per_window_result(spark, out, ck).collect()}
+    assert windows == {"01 00:00": 4, "01 00:20": 1, "02 00:00": 1}
+    relaxed_out, relaxed_ck = f"{base}/r", f"{base}/rck"
+    lj.run_plays_per_window(spark, root, relaxed_out, relaxed_ck, files_per_trigger=1)
+    relaxed = {r["window_start"].strftime("%d %H:%M"): r["plays"]
+               for r in lj.plays_per_window_result(spark, relaxed_out, relaxed_ck).collect()}
+    assert relaxed["01 00:00"] == 5
