@@ -11,30 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_iterations: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as ``(left, right)``
     edges. Returns one row per distinct left node: ``node`` and ``component``
     = the smallest left node of its component (binary order).
 
-    Minimum-label propagation: each right node takes the smallest label of its
-    left neighbours, then each left node the smallest label of its right
-    neighbours, until no label changes. Both steps are grouped minimums, which
-    combine on the map side, so a right node shared by a third of all left
-    nodes is still reduced in parallel."""
+    Minimum-label propagation with pointer jumping: each right node takes the
+    smallest label of its left neighbours, each left node the smallest label
+    of its right neighbours, and then the label of its label (a node of the
+    same component with a label no larger), which roughly halves long chains
+    per round. Rounds repeat until no label changes; labels only decrease, so
+    this ends. Every step is a join or a grouped minimum, which combines on
+    the map side, so a right node shared by a third of all left nodes is
+    still reduced in parallel."""
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
         F.col("l").isNotNull() & F.col("r").isNotNull()).distinct().checkpoint()
-    labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct()
-    for _ in range(max_iterations):
+    labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct().checkpoint()
+    while True:
         right_label = (e.join(labels, e["l"] == labels["node"])
                        .groupBy("r").agg(F.min("label").alias("label")))
-        offered = (e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, labels["node"] == offered["l"], "left")
+        offered = e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("offer"))
+        stepped = (labels.join(offered, labels["node"] == offered["l"], "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("moved")))
-        updated = updated.checkpoint()
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.select("node", "label")
+                           F.col("label").alias("before")))
+        hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        jumped = (stepped.join(hop, stepped["label"] == hop["_via"], "left")
+                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                          "before")).checkpoint()
+        moved = jumped.where(F.col("label") < F.col("before")).limit(1).count()
+        labels = jumped.select("node", "label")
         if moved == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

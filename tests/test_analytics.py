@@ -188,3 +188,13 @@ def test_successor_across_blocks_matches_sorting(spark):
         for a, b in zip(seq, seq[1:] + [None]):
             want[(g, a[3])] = b[3] if b else None
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain of 300 e-mails linked pairwise by serials: far longer than the
+    # number of rounds, so only pointer jumping finishes it quickly.
+    edges = [(f"e{i:04d}", f"s{i:04d}") for i in range(300)]
+    edges += [(f"e{i + 1:04d}", f"s{i:04d}") for i in range(299)]
+    df = spark.createDataFrame(edges, "email string, serial string")
+    got = {r["node"]: r["component"] for r in bipartite_components(df, "email", "serial").collect()}
+    assert len(got) == 300 and set(got.values()) == {"e0000"}
