@@ -139,8 +139,8 @@ def fit_distance_regression(training: DataFrame) -> DataFrame:
         "n_rows", "rmse")
 
 
-def fit_step_detector(training: DataFrame, near_cm: int = 200, test_share: float = 0.2,
-                      seed: int = 7) -> DataFrame:
+def fit_step_detector(training: DataFrame, near_cm: int = 200,
+                      test_share: float = 0.2) -> DataFrame:
     """Train a step detector on the curated sensor table: a logistic regression
     (Spark ML, distributed) that tells from the phone's acceleration whether
     the device saw the person close (a step onto the trainer: distance below
