@@ -227,6 +227,30 @@ def catalog_conflicts(songs: DataFrame) -> DataFrame:
             .unionByName(several("title", "song_id", "title")))
 
 
+def session_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99),
+                             accuracy: int = 10_000) -> DataFrame:
+    """Per subscription level, approximate quantiles of listening-session
+    length (seconds from first to last event) and of plays per session, from
+    one grouped pass over the sessions (quantile summaries of bounded size
+    per level). A session's level is 'paid' if any of its events is paid."""
+    per_session = (distinct_events(events.where(F.col("sessionId").isNotNull()))
+                   .groupBy("sessionId", "userId").agg(
+                       F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                       F.count_if(F.col("page") == "NextSong").alias("plays"),
+                       F.max("level").alias("level")))
+    qs = list(quantiles)
+    est = per_session.groupBy("level").agg(
+        F.percentile_approx(((F.col("last_ts") - F.col("first_ts")) / 1000.0), qs, accuracy)
+        .alias("d"),
+        F.percentile_approx(F.col("plays").cast("double"), qs, accuracy).alias("p"),
+        F.count(F.lit(1)).alias("sessions"))
+    q_arr = F.array(*[F.lit(float(q)) for q in qs])
+    z = F.explode(F.arrays_zip(q_arr.alias("q"), F.col("d").alias("d"), F.col("p").alias("p")))
+    return est.select("level", "sessions", z.alias("z")).select(
+        "level", F.col("z.q").alias("q"), "sessions",
+        F.col("z.d").alias("session_seconds_est"), F.col("z.p").alias("plays_est"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,6 +313,11 @@ def song_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_conflicts(song_catalog(spark, data_dir))
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of session length and plays per session, per level."""
+    return session_length_quantiles(listen_events(spark, data_dir))
+
+
 def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per catalog artist."""
     return plays_per_catalog_artist(listen_events(spark, data_dir), song_catalog(spark, data_dir))

@@ -126,3 +126,23 @@ def test_zone_table_append_adds_new_columns(spark):
     rows = sorted(tuple(r) for r in spark.table(table).collect())
     assert spark.table(table).columns[-1] == "appVersion"
     assert rows == [("a@x.org", 1, 0.1, 0.2, 0.3, None), ("a@x.org", 2, 0.1, 0.2, 0.3, "4.1")]
+
+
+def test_session_length_quantiles_within_rank_bounds(spark, sf_small, duck):
+    import math
+    rows = reports.session_length_distribution(spark, sf_small).collect()
+    per_level = duck.execute(f"""
+        SELECT level, (last_ts - first_ts) / 1000.0 AS d, plays FROM (
+          SELECT sessionId, userId, min(ts) AS first_ts, max(ts) AS last_ts,
+                 count(*) FILTER (WHERE page = 'NextSong') AS plays, max(level) AS level
+          FROM (SELECT DISTINCT * EXCLUDE (log_file) FROM listen_events
+                WHERE sessionId IS NOT NULL) GROUP BY 1, 2)""").fetchall()
+    for r in rows:
+        ds = sorted(d for lv, d, _ in per_level if lv == r["level"])
+        ps = sorted(float(p) for lv, _, p in per_level if lv == r["level"])
+        n = len(ds)
+        assert r["sessions"] == n
+        for values, est in ((ds, r["session_seconds_est"]), (ps, r["plays_est"])):
+            target = math.ceil(r["q"] * n)
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, est)]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
