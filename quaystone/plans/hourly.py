@@ -24,6 +24,7 @@ from quaystone.functions import (
     round_to_whole_decimal,
 )
 from quaystone.plans import quality
+from quaystone.operators.joins import broadcast_if_small
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
 from quaystone.sources.json_files import month_folder, read_json_by_name
@@ -114,10 +115,10 @@ def build_songplays(staging_events: DataFrame, staging_songs: DataFrame) -> Data
         epoch_millis_to_timestamp("ts").alias("start_time"),
         "userid", "level", "sessionid", "location",
         F.col("useragent").alias("user_agent"), "song", "artist", "length")
-    songs = staging_songs.select(
+    songs = broadcast_if_small(staging_songs.select(
         F.col("title").alias("s_title"), F.col("artist_name").alias("s_artist"),
         F.col("duration").alias("s_duration"),
-        F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"))
+        F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid")))
     joined = plays.join(
         songs,
         (plays["song"] == songs["s_title"]) & (plays["artist"] == songs["s_artist"])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone import schemas
+from quaystone.operators.joins import broadcast_if_small
 from quaystone.operators.latest import latest_per_key
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
@@ -47,7 +48,7 @@ def trusted_customers(customers: DataFrame) -> DataFrame:
 def trusted_accelerometer(readings: DataFrame, customers_trusted: DataFrame) -> DataFrame:
     """Readings whose user equals a trusted customer's e-mail; a reading
     repeats once per matching trusted record."""
-    cust = customers_trusted.select(F.col("email"))
+    cust = broadcast_if_small(customers_trusted.select(F.col("email")))
     return (readings.join(cust, readings["user"] == cust["email"], "inner")
             .select("user", "timestamp", F.col("x").cast("double"),
                     F.col("y").cast("double"), F.col("z").cast("double")))
@@ -65,7 +66,7 @@ def curated_customers(customers_trusted: DataFrame, readings: DataFrame) -> Data
 def trusted_step_trainer(readings: DataFrame, customers_curated: DataFrame) -> DataFrame:
     """Device readings whose serial number belongs to a curated customer; a
     reading repeats once per curated record with that serial."""
-    cust = customers_curated.select(F.col("serialnumber").alias("_serial"))
+    cust = broadcast_if_small(customers_curated.select(F.col("serialnumber").alias("_serial")))
     return (readings.join(cust, readings["serialNumber"] == cust["_serial"], "inner")
             .select(F.col("sensorReadingTime").alias("sensorreadingtime"),
                     F.col("serialNumber").alias("serialnumber"),

@@ -16,6 +16,7 @@ from quaystone.functions import epoch_millis_to_date
 from quaystone.functions.time import epoch_millis_floor_to_timestamp, week_start
 from quaystone.functions.text import round_to_whole_decimal
 from quaystone.operators.dedup import distinct_events, distinct_plays, song_plays
+from quaystone.operators.joins import broadcast_if_small
 from quaystone.schemas import LISTEN_EVENT_COLUMNS
 from quaystone.sources.tables import listen_events, song_catalog
 
@@ -136,6 +137,7 @@ def match_rates(events: DataFrame, songs: DataFrame) -> DataFrame:
     parts = []
     for rule in MATCH_RULES:
         ref, cols = rules[rule]
+        ref = broadcast_if_small(ref)
         cond = None
         for kc, rc in zip(cols, ["a", "b", "c"]):
             c = k[kc] == ref[rc]
@@ -187,8 +189,8 @@ def plays_per_catalog_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
     of a song however often it was played."""
     per_user = (distinct_plays(events).groupBy("artist", "song", "userId")
                 .agg(F.count(F.lit(1)).alias("n")))
-    cat = songs.select("artist_id", F.col("artist_name").alias("_name"),
-                       F.col("title").alias("_title")).distinct()
+    cat = broadcast_if_small(songs.select("artist_id", F.col("artist_name").alias("_name"),
+                                          F.col("title").alias("_title")).distinct())
     matched = per_user.join(
         cat, (per_user["artist"] == cat["_name"]) & (per_user["song"] == cat["_title"]))
     return matched.groupBy("artist_id").agg(

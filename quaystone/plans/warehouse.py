@@ -20,6 +20,7 @@ from quaystone.functions import (
     truncate_utf8_bytes,
 )
 from quaystone.functions.text import number_text
+from quaystone.operators.joins import broadcast_if_small
 from quaystone.operators.latest import latest_per_key
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
@@ -85,9 +86,9 @@ def build_songplays(events_stage: DataFrame, songs_stage: DataFrame,
         epoch_millis_to_timestamp(F.col("ts").cast("bigint")).alias("start_time"),
         "user_id", "level", "session_id", "location", "user_agent",
         "artist_id", "song_title")
-    songs = songs_stage.select(
+    songs = broadcast_if_small(songs_stage.select(
         F.col("artist_id").alias("s_artist_id"), F.col("title").alias("s_title"),
-        "song_id").distinct()
+        "song_id").distinct())
     joined = plays.join(
         songs,
         (plays["artist_id"] == songs["s_artist_id"]) & (plays["song_title"] == songs["s_title"]),

@@ -31,3 +31,28 @@ def test_curated_customers_use_a_semi_join(spark, sf_small):
 def test_no_python_evaluation(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from quaystone.operators.joins import broadcast_if_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = _plan(big.join(broadcast_if_small(small, max_rows=10), "k"))
+        left = _plan(big.join(broadcast_if_small(small, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in kept
+    assert "BroadcastHashJoin" not in left
+
+
+def test_fact_join_broadcasts_the_catalog(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(hourly.songplays_by_title_artist_length(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
