@@ -107,9 +107,15 @@ def validate_records(lines: DataFrame) -> DataFrame:
     n = len(schemas.EVENT_CSV_HEADER)
     parsed = recs.select("file_name", "line_no", field_count("record").alias("fields"),
                          parse_text_fields("record").alias("f"))
-    numeric_bad = F.lit(False)
-    for name, to in schemas.EVENT_CSV_NUMERIC.items():
-        numeric_bad = numeric_bad | bad_number(F.col(f"f.{name}"), to)
+    def any_bad(fields):
+        bad = F.lit(False)
+        for name, to in schemas.EVENT_CSV_NUMERIC.items():
+            bad = bad | bad_number(fields[name], to)
+        return bad
+
+    # The parsed struct is referenced once (through a lambda), so the
+    # optimizer cannot copy the CSV parse into every field check.
+    numeric_bad = F.transform(F.array(F.col("f")), any_bad)[0]
     reason = (F.when(F.col("fields") != n, F.lit("field_count"))
               .when(numeric_bad, F.lit("bad_number")))
     return (parsed.select("file_name", "line_no", reason.alias("reason"))
