@@ -64,8 +64,10 @@ def copy_groups(keyed: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     single = tested.where(~hit).select(
         *keyed.columns, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     shared = tested.where(hit).select(*keyed.columns)
-    groups = shared.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
-                                          F.count("*").alias("group_size"))
+    # A stored table is shuffled anew for the join, so adaptive execution can
+    # split the partition of a text that very many rows have.
+    groups = stored(shared.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
+                                                 F.count("*").alias("group_size")), "copy-groups")
     found = shared.join(groups, "digest").select(*keyed.columns, "keep_id", "group_size")
     return single.unionByName(found)
 
