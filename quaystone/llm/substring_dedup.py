@@ -10,6 +10,7 @@ remainder modulo the period is in a difference cover. For any two places of a
 always shares an anchor window. Documents are then extended around their shared
 anchors: just the 50-word runs over these are compared.
 
+Whole documents that copy an earlier one are found by a digest and take no part.
 Each task first settles what repeats within its own texts and sends one row for
 it, so a passage found in a third of all documents never meets in one task.
 """
@@ -24,14 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaystone.llm.tables import documents
+from quaystone.llm.exact_dedup import WHITE_SPACE, copy_groups
+from quaystone.llm.tables import documents, stored
 
 RUN_WORDS = 50
 # Every remainder modulo 31 is a difference of two of these.
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 ANCHOR_WORDS = RUN_WORDS - PERIOD + 1
 TASK_WORDS = 2_000_000
-# Odd multipliers of the two halves of a run's 128-bit hash.
+# Odd multipliers of the two parts of a run's hash.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -70,13 +72,16 @@ def _settle(doc: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows as tuples, ``doc_id`` and text first, in lists of about ``TASK_WORDS`` words."""
+    """Rows as tuples, ``doc_id`` and text first, in lists of about ``TASK_WORDS``
+    words; without rows whose first or last field is null."""
     rows, size = [], 0
     for batch in batches:
         for i in range(batch.num_rows):
             row = tuple(c[i].as_py() for c in batch.columns)
+            if None in (row[0], row[-1]):
+                continue
             rows.append(row)
-            size += len(row[1] or "")
+            size += len(row[1])
             if size > 6 * TASK_WORDS:
                 yield rows
                 rows, size = [], 0
@@ -102,9 +107,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(found[at])
             docs.append(np.full(len(at), doc, np.int64))
             ats.append(at.astype(np.int32))
-        key, doc, at = map(np.concatenate, (keys, docs, ats))
-        if not len(key):
+        if not docs:
             continue
+        key, doc, at = map(np.concatenate, (keys, docs, ats))
         order, least, first = _settle(doc, key)
         key, doc, at = key[order], doc[order], at[order]
         group = np.cumsum(first) - 1
@@ -115,7 +120,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs over shared anchors: a 128-bit hash ``high, low``, ``doc``, the
+    """The runs over shared anchors: a 96-bit hash ``high, low``, ``doc``, the
     first word ``at`` and ``known``, true if a smaller document of the task has
     the run. Known rows get a key of their own."""
     for rows in _chunks(batches):
@@ -129,38 +134,36 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edge, anchor + 1, -1)
             at = np.flatnonzero(np.cumsum(edge)[:n])
             highs.append(run_hashes(words, RUN_WORDS, MULTIPLIERS[0])[at])
-            lows.append(run_hashes(words, RUN_WORDS, MULTIPLIERS[1])[at])
+            lows.append((run_hashes(words, RUN_WORDS, MULTIPLIERS[1])[at] >> np.uint64(32)).astype(np.uint32))
             docs.append(np.full(len(at), doc, np.int64))
             ats.append(at.astype(np.int32))
+        if not docs:
+            continue
         high, low, doc, at = map(np.concatenate, (highs, lows, docs, ats))
         order, least, _ = _settle(doc, low, high)
         high, low, doc, at = high[order], low[order], doc[order], at[order]
         known = doc > least
         high = np.where(known, _own_keys(high, doc, at), high)
-        yield pa.record_batch({"high": high.view(np.int64), "low": low.view(np.int64), "doc": doc,
+        yield pa.record_batch({"high": high.view(np.int64), "low": low.view(np.int32), "doc": doc,
                                "at": at, "known": known})
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Where ``docs(doc_id, text)`` repeat a smaller document: ``doc`` and
-    ``runs``, the first words (from 0) of all runs that also start there."""
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    by_key, by_run = Window.partitionBy("key"), Window.partitionBy("high", "low")
-    shared = (texts.mapInArrow(_anchors, "key long, doc long, at int, known boolean")
-              .withColumn("met", F.min("doc").over(by_key) < F.max("doc").over(by_key))
-              .where("known or met").groupBy("doc").agg(F.collect_list("at").alias("anchors")))
-    return (texts.join(shared, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "anchors")
-            .mapInArrow(_runs, "high long, low long, doc long, at int, known boolean")
-            .withColumn("least", F.min("doc").over(by_run)).where("known or least < doc")
-            .groupBy("doc").agg(F.collect_list("at").alias("runs")))
+def _copied(docs: DataFrame) -> DataFrame:
+    """``copy``: the ids of documents with the same words as a smaller one."""
+    words = F.trim(F.regexp_replace("text", WHITE_SPACE, " "))
+    keyed = stored(docs.where("doc_id is not null and text is not null")
+                   .select("doc_id", F.sha2(words, 256).alias("digest")), "word-digests")
+    return copy_groups(keyed).where("doc_id <> keep_id").select(F.col("doc_id").alias("copy")).distinct()
 
 
-def trim(text: str | None, runs: list[int] | None) -> tuple[str, int, int]:
+def trim(text: str | None, runs: list[int] | None, copied: bool) -> tuple[str, int, int]:
     """The words outside the runs, joined by one space; the number of words; and
-    the number removed."""
+    the number removed. A copied text of at least one run goes as a whole."""
     words = text.encode("utf-8", "replace").split() if text else []
+    last = len(words) - RUN_WORDS
+    starts = np.arange(last + 1) if copied else np.unique(np.asarray(runs if runs is not None else [], np.int64))
+    starts = starts[starts <= last]
     edge = np.zeros(len(words) + 1, np.int32)
-    starts = np.unique(np.asarray(runs if runs is not None else [], np.int64))
     edge[starts] += 1
     edge[starts + RUN_WORDS] -= 1
     kept = [w for w, hit in zip(words, np.cumsum(edge).tolist()) if not hit]
@@ -172,11 +175,24 @@ def trim_repeats(docs: DataFrame) -> DataFrame:
     document, its ``n_words`` before, and ``n_removed``.
 
     A null text has no words. Rows without an id are compared with none, and
-    rows that share an id do not count as repeating each other."""
-    runs = repeated_runs(docs).select(F.col("doc").alias("_repeats_in"), F.col("runs").alias("_repeats"))
+    rows that share an id do not count as repeating each other; they should
+    share their text, as what is found in one is removed from all."""
+    by_key, by_run = Window.partitionBy("key"), Window.partitionBy("high", "low")
+    # All joins shuffle the texts by the same key, so they are shuffled once and
+    # read three times. Left joins keep the text side the same in all of them.
+    texts = docs.join(_copied(docs).hint("merge"), F.col("doc_id") == F.col("copy"), "left")
+    alone = F.when(F.col("copy").isNull(), F.col("text"))
+    shared = (texts.select("doc_id", alone).mapInArrow(_anchors, "key long, doc long, at int, known boolean")
+              .withColumn("met", F.min("doc").over(by_key) < F.max("doc").over(by_key))
+              .where("known or met").groupBy("doc").agg(F.collect_list("at").alias("anchors")))
+    runs = (texts.join(shared.hint("merge"), F.col("doc_id") == F.col("doc"), "left")
+            .select("doc_id", F.when(F.col("anchors").isNotNull(), F.col("text")), "anchors")
+            .mapInArrow(_runs, "high long, low int, doc long, at int, known boolean")
+            .withColumn("least", F.min("doc").over(by_run)).where("known or least < doc")
+            .groupBy("doc").agg(F.collect_list("at").alias("runs")))
     trimmed = F.udf(trim, "struct<text:string,n_words:long,n_removed:long>", useArrow=True)
-    return (docs.join(runs, F.col("doc_id") == F.col("_repeats_in"), "left")
-            .select(*docs.columns, trimmed("text", "_repeats").alias("trimmed")))
+    return (texts.join(runs.hint("merge"), F.col("doc_id") == F.col("doc"), "left")
+            .select(*docs.columns, trimmed("text", "runs", F.col("copy").isNotNull()).alias("trimmed")))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
