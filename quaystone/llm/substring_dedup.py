@@ -107,7 +107,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(found[at])
             docs.append(np.full(len(at), doc, np.int64))
             ats.append(at.astype(np.int32))
-        if not docs:
+        if not any(map(len, docs)):
             continue
         key, doc, at = map(np.concatenate, (keys, docs, ats))
         order, least, first = _settle(doc, key)
@@ -137,7 +137,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lows.append((run_hashes(words, RUN_WORDS, MULTIPLIERS[1])[at] >> np.uint64(32)).astype(np.uint32))
             docs.append(np.full(len(at), doc, np.int64))
             ats.append(at.astype(np.int32))
-        if not docs:
+        if not any(map(len, docs)):
             continue
         high, low, doc, at = map(np.concatenate, (highs, lows, docs, ats))
         order, least, _ = _settle(doc, low, high)

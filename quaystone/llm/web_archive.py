@@ -231,7 +231,10 @@ def read_archive(spark: SparkSession, folder: str, urls: list[str] | None = None
     captures = blocks.select("file", "offset", "length").mapInArrow(read_blocks, CAPTURE)
     if wanted is not None:
         captures = captures.where(F.col("key").isin(wanted.tolist()))
-    return (captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # The ranges are small but their records are not: a stated number of
+    # partitions keeps adaptive execution from reading all files in a few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (captures.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset")
             .mapInArrow(read_records, RECORD))
 
 
