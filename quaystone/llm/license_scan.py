@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystone.llm.tables import documents
+from quaystone.llm.tables import documents, stored
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.8
@@ -46,8 +46,8 @@ def _strings(values: list[str]) -> Column:
 
 
 def _lines(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each line that has template words: ``doc_id`` and these ``words``, each
-    once, in the order of the vocabulary."""
+    """Each line that has words of the vocabulary: ``doc_id`` and these ``words``,
+    each once."""
     line = docs.select("doc_id", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
     words = F.regexp_extract_all("line", F.lit(WORD), F.lit(0))
     return line.select("doc_id", F.array_intersect(_strings(vocabulary), words).alias("words")).where(F.size("words") > 0)
@@ -58,7 +58,8 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     """``doc_id, label, containment`` of every line of ``docs(doc_id, text)``
     that has at least ``threshold`` of the words of a template (label, text)."""
     known = sorted({w for _, text in templates for w in text.split()})
-    counts = _lines(docs, known).select(F.explode("words").alias("word")).groupBy("word").count()
+    lines = stored(_lines(docs, known), "template-words")
+    counts = lines.select(F.explode("words").alias("word")).groupBy("word").count()
     lines_with = {r["word"]: r["count"] for r in counts.collect()}  # at most one row for each template word
     order = sorted(known, key=lambda w: (lines_with.get(w, 0), w))
     prefixes = []
@@ -68,7 +69,8 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
         prefixes += [(label, words, least, i, w) for i, w in enumerate(words[:len(words) - least + 1])]
     prefix = docs.sparkSession.createDataFrame(
         prefixes, "label string, template array<string>, least int, place int, word string")
-    lines = _lines(docs, order).where(F.size("words") >= min(p[2] for p in prefixes))
+    lines = (lines.where(F.size("words") >= min(p[2] for p in prefixes))
+             .select("doc_id", F.array_intersect(_strings(order), F.col("words")).alias("words")))
     found = (lines.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
              .join(F.broadcast(prefix), "word")
              .where(F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("least"))
