@@ -16,10 +16,23 @@ def full_name(first: Column | str, last: Column | str) -> Column:
                     F.coalesce(_col(last), F.lit("")))
 
 
-def cast_text_to_number(text: Column | str, to: str) -> Column:
-    """Text to a number type; '' and null give null, other bad text fails the
-    query (ANSI cast)."""
-    return F.nullif(_col(text), F.lit("")).cast(to)
+# Decimal notation only: casts also read '12d', '0x1p3' and blanks around a number.
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def is_number(text: Column | str, to: str) -> Column:
+    """Whether a text is a number in decimal notation that the type ``to`` holds."""
+    pattern = WHOLE_NUMBER if to in ("tinyint", "smallint", "int", "bigint") else NUMBER
+    return _col(text).rlike(pattern) & _col(text).try_cast(to).isNotNull()
+
+
+def cast_text_to_number(text: Column | str, to: str, strict: bool = True) -> Column:
+    """Text to a number type; '' and null give null. Other text that is no number
+    fails the query, or gives null without ``strict``."""
+    raw = _col(text)
+    bad = F.raise_error(F.concat(F.lit(f"not a {to}: "), raw)) if strict else F.lit(None)
+    return F.when(raw.isNull() | (raw == ""), None).when(is_number(raw, to), raw.try_cast(to)).otherwise(bad.cast(to))
 
 
 def round_to_whole_decimal(value: Column | str) -> Column:

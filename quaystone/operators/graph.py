@@ -46,7 +46,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-10, max_iterations: int = 300) -> DataFrame:
+                      tolerance: float = 1e-10) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)`` and the node
     set ``nodes(node)``: rank(v) = (1-d)/N + d * (sum over u->v of
     rank(u) * w(u,v) / W(u) + (mass of nodes without out-edges) / N),
@@ -58,6 +58,8 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     from a stored table, never a growing plan) and one aggregate over them
     returns two numbers: the L1 change and the mass of nodes without
     out-edges for the next step. Returns ``node, rank``."""
+    if not 0 < damping < 1:
+        raise ValueError("damping must be between 0 and 1")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -70,7 +72,7 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:  # the change shrinks by the damping factor each time
         flow = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         cached = (ranks.join(flow, ranks["node"] == flow["dst"], "left")

@@ -4,6 +4,8 @@ table."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +56,16 @@ def play_length_quantiles(events: DataFrame, quantiles=QUANTILES,
                                           F.col("z.length_est").alias("length_est"))
 
 
-def heavy_artists(events: DataFrame, share: float = 0.01, max_items: int = 10_000) -> DataFrame:
+def heavy_artists(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Artists with at least ``share`` of all plays, from a frequent-items
-    sketch of bounded size. The sketch's count error is below 3.5 / (0.75 *
-    ``max_items``) of the plays, so the cut at 95% of ``share`` keeps every
-    artist at or above ``share`` and drops those well below it."""
-    k = int(round(2.0 / share))
+    sketch of bounded size. A sketch of m items errs by less than 3.5 / (0.75 m)
+    of the plays; with m = 100 / ``share`` that is under 5% of ``share``, so the
+    cut at 95% of it keeps every artist at or above ``share`` and drops those
+    well below. The sketch holds a million items, which serves shares from
+    0.01%."""
+    if not 1e-4 <= share <= 1:
+        raise ValueError("share must be between 0.0001 and 1")
+    k, max_items = math.ceil(2 / share), math.ceil(100 / share)
     plays = song_plays(events).where(F.col("artist").isNotNull())
     sketch = plays.agg(F.expr(f"approx_top_k(artist, {k}, {max_items})").alias("top"),
                        F.count(F.lit(1)).alias("n"))
@@ -92,10 +98,10 @@ def transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     plays = distinct_plays(events).where(
         F.col("sessionId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     node = F.struct("artist", "song")
-    steps = with_successor(plays, "sessionId", "itemInSession", ["ts"], node, "dst")
+    steps = with_successor(plays, "sessionId", "itemInSession", ["ts", "artist", "song"], node, "dst")
     edges = (steps.where(F.col("dst").isNotNull())
              .groupBy(F.col("value").alias("src"), "dst")
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight"))).checkpoint()
     nodes = plays.select(node.alias("node")).distinct()
     ranks = weighted_pagerank(edges, nodes, damping)
     return ranks.select(F.col("node.artist").alias("artist"), F.col("node.song").alias("song"),
@@ -129,7 +135,9 @@ def fit_distance_regression(training: DataFrame) -> DataFrame:
             for j, b in enumerate(cols[i:], start=i):
                 xtx[i, j] = xtx[j, i] = s[f"{a}_{b}"]
         xty = np.array([s[f"{a}_d"] for a in cols])
-        beta = np.linalg.pinv(xtx) @ xty
+        # Sums carry rounding errors; directions within them count as collinear.
+        rounding = min(max(s["one_one"], 1e3), 1e6) * np.finfo(float).eps
+        beta = np.linalg.pinv(xtx, rcond=rounding, hermitian=True) @ xty
     fitted = (F.lit(float(beta[0])) + F.lit(float(beta[1])) * F.col("x")
               + F.lit(float(beta[2])) * F.col("y") + F.lit(float(beta[3])) * F.col("z"))
     return t.agg(F.count(F.lit(1)).alias("n_rows"),
@@ -163,7 +171,9 @@ def fit_step_detector(training: DataFrame, near_cm: int = 200,
     features = VectorAssembler(inputCols=["x", "y", "z", "magnitude"], outputCol="features")
     train = features.transform(data.where(~F.col("held_out")))
     test = features.transform(data.where(F.col("held_out")))
-    model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
+    limit = 50
+    while (model := LogisticRegression(maxIter=limit, regParam=0.0).fit(train)).summary.totalIterations >= limit:
+        limit *= 2  # stopped early: fit again with room to converge
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored) \
         if scored.select("label").distinct().count() > 1 else None

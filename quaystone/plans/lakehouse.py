@@ -149,6 +149,17 @@ ZONE_SCHEMAS = {
 }
 
 
+def store_zone(spark: SparkSession, zone: str, rows: DataFrame, root: str, database: str,
+               job: str, run_id: str) -> DataFrame:
+    """Overwrite the zone's folder under ``root`` with compressed JSON lines,
+    register it with the job's lineage properties, and return the stored table."""
+    path, name = f"{root}/{zone}", f"{database}.{zone}"
+    zones.write_json_zone(rows.select(*ZONE_SCHEMAS[zone].fieldNames()), path)
+    zones.register_zone_table(spark, name, path, ZONE_SCHEMAS[zone],
+                              zones.lineage_properties(job, run_id))
+    return spark.table(name)
+
+
 def build_zones(spark: SparkSession, customers: DataFrame, accelerometer: DataFrame,
                 step_trainer: DataFrame, root: str, database: str,
                 job: str = "lakehouse_zones_build", run_id: str | None = None) -> DataFrame:
@@ -161,11 +172,7 @@ def build_zones(spark: SparkSession, customers: DataFrame, accelerometer: DataFr
     names = {z: f"{database}.{z}" for z in ZONE_ORDER}
 
     def store(zone: str, df: DataFrame) -> DataFrame:
-        path = f"{root}/{zone}"
-        zones.write_json_zone(df.select(*ZONE_SCHEMAS[zone].fieldNames()), path)
-        zones.register_zone_table(spark, names[zone], path, ZONE_SCHEMAS[zone],
-                                  zones.lineage_properties(job, run_id))
-        return spark.table(names[zone])
+        return store_zone(spark, zone, df, root, database, job, run_id)
 
     cust_t = store("customer_trusted", trusted_customers(customers))
     acc_t = store("accelerometer_trusted", trusted_accelerometer(accelerometer, cust_t))
@@ -182,36 +189,49 @@ def _inputs(spark: SparkSession, data_dir: str):
             step_trainer_readings(spark, data_dir))
 
 
+def _published(spark: SparkSession, zone: str, rows: DataFrame) -> DataFrame:
+    """The zone, written and registered in a new namespace of the work folder."""
+    root = work_dir(spark, zone.replace("_", "-"))
+    run = root.rsplit("-", 1)[-1]
+    database = tbl.create_namespace(spark, f"zone_{run}", root + "/db")
+    return store_zone(spark, zone, rows, root, database, zone, run)
+
+
 def customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer records with research consent."""
-    return trusted_customers(device_customers(spark, data_dir))
+    """Write the trusted zone of customers with research consent and return it."""
+    return _published(spark, "customer_trusted", trusted_customers(device_customers(spark, data_dir)))
 
 
 def accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accelerometer readings of consenting customers."""
+    """Write and register the accelerometer readings of consenting customers;
+    returns the stored table."""
     cust, acc, _ = _inputs(spark, data_dir)
-    return trusted_accelerometer(acc, trusted_customers(cust))
+    return _published(spark, "accelerometer_trusted", trusted_accelerometer(acc, trusted_customers(cust)))
 
 
 def customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consenting customers with at least one accelerometer reading."""
+    """Write and register the consenting customers that have a reading; returns
+    the stored table."""
     cust, acc, _ = _inputs(spark, data_dir)
-    return curated_customers(trusted_customers(cust), acc)
+    return _published(spark, "customer_curated", curated_customers(trusted_customers(cust), acc))
 
 
 def step_trainer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device readings of curated customers' serial numbers."""
+    """Write and register the device readings of curated customers' serial
+    numbers; returns the stored table."""
     cust, acc, step = _inputs(spark, data_dir)
-    return trusted_step_trainer(step, curated_customers(trusted_customers(cust), acc))
+    return _published(spark, "step_trainer_trusted",
+                      trusted_step_trainer(step, curated_customers(trusted_customers(cust), acc)))
 
 
 def machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phone and device readings paired on equal time."""
+    """Write and register the phone and device readings paired on equal time;
+    returns the stored table."""
     cust, acc, step = _inputs(spark, data_dir)
     cust_t = trusted_customers(cust)
-    return machine_learning_table(
+    return _published(spark, "machine_learning_curated", machine_learning_table(
         trusted_accelerometer(acc, cust_t),
-        trusted_step_trainer(step, curated_customers(cust_t, acc)))
+        trusted_step_trainer(step, curated_customers(cust_t, acc))))
 
 
 def machine_learning_curated_owner_matched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def match_rates(events: DataFrame, songs: DataFrame) -> DataFrame:
         out = out.unionByName(p)
     plays = total.scalar()
     return out.select("rule", plays.alias("plays"), "matched",
-                      (F.col("matched") / plays).alias("share"))
+                      F.try_divide("matched", plays).alias("share"))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -199,7 +199,8 @@ def plays_per_catalog_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Per UTC week (starting Monday): listeners with a play that week, how
-    many of them play again in the following week, and that share. Plays are
+    many of them play again in the following week, and that share; null for the
+    last week, which nothing follows yet. Plays are
     first reduced to distinct (listener, week) pairs, so only those pairs are
     shuffled for the week-to-week join."""
     week = week_start(epoch_millis_to_date("ts"))
@@ -208,11 +209,13 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     nxt = pairs.select(F.col("userId").alias("_u"), F.date_sub("week_start", 7).alias("_w"))
     joined = pairs.join(nxt, (pairs["userId"] == nxt["_u"]) & (pairs["week_start"] == nxt["_w"]),
                         "left")
-    return joined.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("listeners"),
-        F.count("_u").alias("retained")).select(
-        "week_start", "listeners", "retained",
-        (F.col("retained") / F.col("listeners")).alias("retention"))
+    weeks = joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count("_u").alias("retained"))
+    last = pairs.agg(F.max("week_start")).scalar()
+    followed = F.col("week_start") < last
+    return weeks.select(
+        "week_start", "listeners", F.when(followed, F.col("retained")).alias("retained"),
+        F.when(followed, F.col("retained") / F.col("listeners")).alias("retention"))
 
 
 def catalog_conflicts(songs: DataFrame) -> DataFrame:
@@ -429,8 +432,9 @@ WEEKLY_LISTENER_RETENTION_SQL = """
 WITH p AS (SELECT DISTINCT userId,
                   CAST(date_trunc('week', make_timestamp((ts // 1000) * 1000000)) AS DATE) AS week_start
            FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '')
-SELECT a.week_start, count(*) AS listeners, count(b.userId) AS retained,
-       count(b.userId) / count(*) AS retention
+SELECT a.week_start, count(*) AS listeners,
+       CASE WHEN a.week_start < (SELECT max(week_start) FROM p) THEN count(b.userId) END AS retained,
+       CASE WHEN a.week_start < (SELECT max(week_start) FROM p) THEN count(b.userId) / count(*) END AS retention
 FROM p a LEFT JOIN p b ON a.userId = b.userId AND b.week_start = a.week_start + 7
 GROUP BY 1"""
 

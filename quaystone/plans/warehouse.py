@@ -142,45 +142,55 @@ def build_time_from_events(events_stage: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Empty the staging table ``name``, load it, and return what it holds."""
+    root = work_dir(spark, name.replace("_", "-"))
+    database = tbl.create_namespace(spark, "stage_" + root.rsplit("-", 1)[-1], root + "/db")
+    table = f"{database}.{name}"
+    tbl.create_table_if_absent(spark, table, WAREHOUSE_TABLES[name])
+    tbl.load_truncate_insert(spark, rows, table)
+    return spark.table(table)
+
+
 def stage_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse activity-log staging rows for the input folder."""
-    return stage_events(listen_events(spark, data_dir))
+    """Load the activity log into its staging table and return the stored rows."""
+    return _staged(spark, "events_stage", stage_events(listen_events(spark, data_dir)))
 
 
 def stage_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse song staging rows for the input folder."""
-    return stage_songs(song_catalog(spark, data_dir))
+    """Load the song metadata into its staging table and return the stored rows."""
+    return _staged(spark, "songs_stage", stage_songs(song_catalog(spark, data_dir)))
 
 
 def songplays_by_artist_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse songplays fact for the input folder."""
-    return build_songplays(stage_activity_log(spark, data_dir),
-                           stage_song_catalog(spark, data_dir))
+    return build_songplays(stage_events(listen_events(spark, data_dir)),
+                           stage_songs(song_catalog(spark, data_dir)))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse users dimension."""
-    return build_users(stage_activity_log(spark, data_dir))
+    return build_users(stage_events(listen_events(spark, data_dir)))
 
 
 def dim_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user with the attributes of their latest play."""
-    return build_users_latest(stage_activity_log(spark, data_dir))
+    return build_users_latest(stage_events(listen_events(spark, data_dir)))
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse songs dimension."""
-    return build_songs(stage_song_catalog(spark, data_dir))
+    return build_songs(stage_songs(song_catalog(spark, data_dir)))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse artists dimension."""
-    return build_artists(stage_song_catalog(spark, data_dir))
+    return build_artists(stage_songs(song_catalog(spark, data_dir)))
 
 
 def dim_time_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse time dimension over every logged event."""
-    return build_time_from_events(stage_activity_log(spark, data_dir))
+    return build_time_from_events(stage_events(listen_events(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- pipeline

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quaystone import schemas
+from quaystone.functions.text import cast_text_to_number, is_number
 from quaystone.sources.paths import relative_file_path
 
 # CSV dialect of the event files: comma separated, '"' quotes, quotes doubled.
@@ -37,12 +38,16 @@ def read_event_csv(spark: SparkSession, root: str, fail_fast: bool = True) -> Da
     fields are null; text is kept exactly (no trimming). With ``fail_fast`` a
     numeric field holding other text fails the read. ``file_name`` is the
     record's file relative to ``root``."""
-    reader = (spark.read.schema(schemas.EVENT_CSV).options(**CSV_OPTIONS)
+    text = ", ".join(f"`{f.name}` string" for f in schemas.EVENT_CSV)
+    reader = (spark.read.schema(text).options(**CSV_OPTIONS)
               .option("header", "true").option("multiLine", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
               .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE"))
     df = reader.csv(root)
-    return df.select(relative_file_path(root).alias("file_name"), *schemas.EVENT_CSV.fieldNames())
+    typed = [F.col(f.name) if f.dataType.simpleString() == "string" else
+             cast_text_to_number(f.name, f.dataType.simpleString(), fail_fast).alias(f.name)
+             for f in schemas.EVENT_CSV]
+    return df.select(relative_file_path(root).alias("file_name"), *typed)
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
@@ -96,7 +101,6 @@ def parse_text_fields(record: Column | str) -> Column:
 
 
 def bad_number(text: Column, to: str) -> Column:
-    """True when non-empty text is not a number of type ``to``; surrounding
-    blanks make it bad."""
-    return text.isNotNull() & (text != "") & (
-        (F.trim(text) != text) | text.try_cast(to).isNull())
+    """True when non-empty text is not a number of type ``to``, by the rule of
+    the typed read; surrounding blanks make it bad."""
+    return text.isNotNull() & (text != "") & ~is_number(text, to)

@@ -13,4 +13,6 @@ def relative_file_path(root: str) -> Column:
     file-source metadata column, so it works for batch and streaming reads)."""
     tail = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
     tail = "/" + tail.lstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), re.escape(tail) + "/(.*)$", 1)
+    # Spark reports paths as URIs; a plus sign stands for itself in them.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, re.escape(tail) + "/(.*)$", 1)

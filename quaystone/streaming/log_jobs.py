@@ -116,7 +116,7 @@ def listening_sessions_stream(events: DataFrame, watermark: str = "7 days",
     plays = (events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull()
                           & (F.col("userId") != ""))
              .withWatermark("event_time", watermark))
-    gap = f"{gap_ms + 1} milliseconds"
+    gap = f"{gap_ms} milliseconds"  # sessions that touch are merged
     return plays.groupBy("userId", F.session_window("event_time", gap)).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("plays"))

@@ -19,7 +19,9 @@ def test_filter_and_columns_reach_the_scan(spark, sf_small):
 
 
 def test_curated_customers_use_a_semi_join(spark, sf_small):
-    plan = _plan(lakehouse.customer_curated(spark, sf_small))
+    customers = spark.read.parquet(f"{sf_small}/device_customers.parquet")
+    readings = spark.read.parquet(f"{sf_small}/accelerometer_readings.parquet")
+    plan = _plan(lakehouse.curated_customers(lakehouse.trusted_customers(customers), readings))
     assert "LeftSemi" in plan
 
 
