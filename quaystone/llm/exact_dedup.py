@@ -44,13 +44,9 @@ def repeated_positions(digests: DataFrame, filter_bits: int = FILTER_BITS) -> Da
             .agg(F.expr("bit_or(shiftleft(1L, cast(position & 63 as int)))").alias("bits")))
 
 
-def copy_groups(keyed: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Second pass. ``keyed`` has ``doc_id`` and ``digest`` and may carry more
-    columns; the result adds ``keep_id``, the smallest ``doc_id`` of the rows
-    with the same digest, and ``group_size``, their number.
-
-    Null ids never become ``keep_id`` unless a group has no other. Rows that
-    repeat an id count one by one and share their fate."""
+def _tested(keyed: DataFrame, filter_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Second pass: rows that the filter proves to have no copy, and the others
+    with their groups. Both have the columns of ``copy_groups``."""
     if filter_bits & (filter_bits - 1) or not 64 <= filter_bits <= 2 ** 30:
         raise ValueError("filter_bits must be a power of two from 64 to 2**30")
     repeated = stored(repeated_positions(keyed, filter_bits), "repeated-positions")
@@ -69,15 +65,29 @@ def copy_groups(keyed: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     groups = stored(shared.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
                                                  F.count("*").alias("group_size")), "copy-groups")
     found = shared.join(groups, "digest").select(*keyed.columns, "keep_id", "group_size")
+    return single, found
+
+
+def copy_groups(keyed: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """``keyed`` has ``doc_id`` and ``digest`` and may carry more columns; the
+    result adds ``keep_id``, the smallest ``doc_id`` of the rows with the same
+    digest, and ``group_size``, their number.
+
+    Null ids never become ``keep_id`` unless a group has no other. Rows that
+    repeat an id count one by one and share their fate."""
+    single, found = _tested(keyed, filter_bits)
     return single.unionByName(found)
 
 
 def drop_exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the smallest
-    ``doc_id``; all columns stay as they are."""
+    ``doc_id``; all columns stay as they are. Of rows that repeat that id, or of
+    rows without any id, one stays too."""
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_digest(F.col("text")).alias("digest"))
-    return (copy_groups(keyed, filter_bits)
-            .where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("row.*"))
+    single, found = _tested(keyed, filter_bits)
+    first = (found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+             .groupBy("digest").agg(F.min_by("row", F.xxhash64("row")).alias("row")))
+    return single.select("row.*").unionByName(first.select("row.*"))
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
     (spans of words taken once more, first word from 0 and end exclusive) and
     ``taken`` (words in all). Null texts have size 0, null is a source of its
     own, and rows that repeat an id are separate documents."""
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    order = F.xxhash64("doc_id", "text", F.lit(seed))  # with the text, rows without an id spread too
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                order.alias("draw")), "document-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0

@@ -8,7 +8,7 @@ through others.
 Only distinct fingerprints are compared. They are dealt out by parts of their
 bits: of ``max_bits + 2`` parts, two fingerprints within the distance agree in
 two at least, so every link has a group where both fingerprints are. In a
-group, fingerprints are sorted by Gray rank, which puts those with few
+group, or in a part of a group too large for one task, fingerprints are sorted by Gray rank, which puts those with few
 differences side by side, and neighbours are gathered into nodes that hold the
 bit pattern all their members share. Two nodes are compared first: their
 difference over shared bits only grows on the way down, so a pair of nodes
@@ -36,6 +36,7 @@ MAX_BITS = 4
 HASH_SEED = 42
 FAN = 8
 PAIRS_AT_ONCE = 500_000
+GROUP_PRINTS = 50_000
 
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
@@ -143,14 +144,29 @@ def _key_parts(max_bits: int) -> list[str]:
             for n, (i, j) in enumerate(combinations(range(max_bits + 2), 2))]
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def split_large_groups(keyed: DataFrame, group_prints: int = GROUP_PRINTS) -> DataFrame:
+    """``keyed(key, print, node)`` with groups of more than ``group_prints``
+    fingerprints dealt into blocks. Each two blocks of a group get a key of their
+    own, so any two of its fingerprints still meet, and no key has many more than
+    ``2 * group_prints``."""
+    large = stored(keyed.groupBy(F.col("key").alias("large")).count().where(F.col("count") > group_prints)
+                   .select("large", F.ceil(F.col("count") / group_prints).alias("blocks")), "large-groups")
+    dealt = keyed.join(large, F.col("key") == F.col("large"), "left").withColumn(
+        "own", F.pmod(F.xxhash64("print"), F.col("blocks")))
+    cells = F.when(F.col("blocks").isNull(), F.array("key")).otherwise(F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.xxhash64("key", F.least("own", other), F.greatest("own", other))))
+    return dealt.select(F.explode(cells).alias("key"), "print", "node")
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group_prints: int = GROUP_PRINTS) -> DataFrame:
     """Links between distinct fingerprints. ``prints(print, node)`` has each
     fingerprint once; the result, ``(node, hub)``, connects all nodes of a group
     that are linked to the same hub, the hub included."""
     if not 0 <= max_bits <= 30:
         raise ValueError("max_bits must be between 0 and 30")
     keyed = prints.select("print", "node", F.explode(F.expr(f"array({', '.join(_key_parts(max_bits))})")).alias("key"))
-    keyed = keyed.select(F.xxhash64("key").alias("key"), "print", "node")
+    keyed = split_large_groups(keyed.select(F.xxhash64("key").alias("key"), "print", "node"), group_prints)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.empty((3, 0), np.int64)

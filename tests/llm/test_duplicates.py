@@ -84,6 +84,22 @@ def test_index_finds_every_link(size, flips):
     assert np.array_equal(label, want)
 
 
+def test_large_groups_are_split_without_losing_links(spark):
+    rng = np.random.default_rng(4)
+    # One group: the fingerprints differ in their upper 20 bits only.
+    prints = np.unique(rng.integers(0, 2 ** 20, 600, dtype=np.uint64) << np.uint64(44)).view(np.int64).tolist()
+    table = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "print long, node long")
+    keyed = table.select(F.lit(1).cast("long").alias("key"), "print", "node")
+    sizes = simhash.split_large_groups(keyed, 50).groupBy("key").count().collect()
+    assert len(sizes) > 50 and max(r["count"] for r in sizes) < 200
+
+    def components(group_prints):
+        links = simhash.near_links(table, 4, group_prints)
+        return {tuple(r) for r in simhash.bipartite_components(links, "node", "hub").collect()}
+
+    assert components(50) == components(simhash.GROUP_PRINTS)
+
+
 def brute_trim(made):
     first = {}
     for i, text, _ in sorted(made, key=lambda r: r[0]):
@@ -114,9 +130,9 @@ def test_empty_tables_and_missing_ids(spark, no_docs):
     assert exact_dedup.drop_exact_copies(no_docs).count() == 0
     assert simhash.drop_near_copies(no_docs).count() == 0
     assert substring_dedup.trim_repeats(no_docs).count() == 0
-    # Rows without an id stay near copies' and passages' way; repeated rows share their fate.
+    # Of repeated rows, one is left by exact copies; near copies and passages name rows by id, so all stay.
     odd = spark.createDataFrame([(None, "a b", None, None, None, None), (3, "a b", None, None, None, None),
                                  (3, "a b", None, None, None, None), (None, None, None, None, None, None)], SCHEMA)
-    assert [r["doc_id"] for r in exact_dedup.drop_exact_copies(odd).collect()].count(3) == 2
+    assert sorted(str(r["doc_id"]) for r in exact_dedup.drop_exact_copies(odd).collect()) == ["3", "None"]
     assert simhash.drop_near_copies(odd).count() == 4
     assert substring_dedup.trim_repeats(odd).where("trimmed.n_removed = 0").count() == 4
