@@ -110,83 +110,93 @@ def transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def fit_distance_regression(training: DataFrame) -> DataFrame:
-    """Ordinary least squares of distance on (1, x, y, z).
-
-    One pass sums the normal equations (X'X, X'y: 14 sums, combined on the map
-    side); the 4x4 system is solved with the pseudo-inverse (the minimum-norm
-    solution when the fit is not unique); a second pass measures the RMSE of
-    the residuals. Returns one row: intercept, bx, by, bz, n_rows, rmse."""
-    rows = training.where(F.col("x").isNotNull() & F.col("y").isNotNull()
-                          & F.col("z").isNotNull() & F.col("distancefromobject").isNotNull())
+def fit_distance_regression(phone: DataFrame, device: DataFrame) -> DataFrame:
+    """Ordinary least squares of ``distancefromobject`` on (1, x, y, z) over all
+    pairs of ``phone(timestamp, x, y, z)`` and ``device(sensorreadingtime,
+    distancefromobject)`` readings at the same time.
+
+    No pair is built: each side is summed per time, and a pair sum is the product
+    of the two sides' sums. The 4x4 normal equations are solved with the
+    pseudo-inverse (the minimum-norm solution when the fit is not unique); a
+    second pass measures the residuals. Returns one row: intercept, bx, by, bz,
+    n_rows, rmse."""
     cols = ["one", "x", "y", "z"]
-    t = rows.select(F.lit(1.0).alias("one"), F.col("x").cast("double").alias("x"),
-                    F.col("y").cast("double").alias("y"), F.col("z").cast("double").alias("z"),
-                    F.col("distancefromobject").cast("double").alias("d"))
-    sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}")
-            for i, a in enumerate(cols) for b in cols[i:]]
-    sums += [F.sum(F.col(a) * F.col("d")).alias(f"{a}_d") for a in cols]
-    s = t.agg(*sums).first()
-    if s["one_one"] is None:
-        beta = np.zeros(4)
-    else:
+    products = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    a = phone.dropna(subset=["timestamp", "x", "y", "z"]).select(
+        "timestamp", F.lit(1.0).alias("one"), *[F.col(c).cast("double").alias(c) for c in "xyz"])
+    d = (device.dropna(subset=["sensorreadingtime", "distancefromobject"])
+         .select("sensorreadingtime", F.col("distancefromobject").cast("double").alias("d"))
+         .groupBy("sensorreadingtime").agg(F.count("*").alias("n"), F.sum("d").alias("d"),
+                                           F.sum(F.col("d") * F.col("d")).alias("dd")))
+    same_time = F.col("timestamp") == F.col("sensorreadingtime")
+    per_time = a.groupBy("timestamp").agg(
+        *[F.sum(F.col(p) * F.col(q)).alias(f"{p}_{q}") for p, q in products])
+    s = per_time.join(d, same_time).agg(
+        *[F.sum(F.col(f"{p}_{q}") * F.col("n")).alias(f"{p}_{q}") for p, q in products],
+        *[F.sum(F.col(f"one_{p}") * F.col("d")).alias(f"{p}_d") for p in cols]).first()
+    beta = np.zeros(4)
+    if s["one_one"] is not None:
         xtx = np.zeros((4, 4))
-        for i, a in enumerate(cols):
-            for j, b in enumerate(cols[i:], start=i):
-                xtx[i, j] = xtx[j, i] = s[f"{a}_{b}"]
-        xty = np.array([s[f"{a}_d"] for a in cols])
+        for p, q in products:
+            i, j = cols.index(p), cols.index(q)
+            xtx[i, j] = xtx[j, i] = s[f"{p}_{q}"]
+        xty = np.array([s[f"{p}_d"] for p in cols])
         # Sums carry rounding errors; directions within them count as collinear.
         rounding = min(max(s["one_one"], 1e3), 1e6) * np.finfo(float).eps
         beta = np.linalg.pinv(xtx, rcond=rounding, hermitian=True) @ xty
-    fitted = (F.lit(float(beta[0])) + F.lit(float(beta[1])) * F.col("x")
-              + F.lit(float(beta[2])) * F.col("y") + F.lit(float(beta[3])) * F.col("z"))
-    return t.agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.sqrt(F.avg(F.pow(F.col("d") - fitted, 2))).alias("rmse")).select(
-        F.lit(float(beta[0])).alias("intercept"), F.lit(float(beta[1])).alias("bx"),
-        F.lit(float(beta[2])).alias("by"), F.lit(float(beta[3])).alias("bz"),
-        "n_rows", "rmse")
+    intercept, bx, by, bz = (F.lit(float(b)) for b in beta)
+    # A reading's squared residuals over the n distances of its time: their spread
+    # around their mean, and n times the squared distance of that mean.
+    fitted = intercept + bx * F.col("x") + by * F.col("y") + bz * F.col("z")
+    average = F.col("d") / F.col("n")
+    spread = F.greatest(F.col("dd") - F.col("d") * average, F.lit(0.0))
+    residuals = spread + F.col("n") * F.pow(average - fitted, 2)
+    return a.join(d, same_time).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.sqrt(F.try_divide(F.sum(residuals), F.sum("n"))).alias("rmse")).select(
+        intercept.alias("intercept"), bx.alias("bx"), by.alias("by"), bz.alias("bz"), "n_rows", "rmse")
 
 
 def fit_step_detector(training: DataFrame, near_cm: int = 200,
                       test_share: float = 0.2) -> DataFrame:
-    """Train a step detector on the curated sensor table: a logistic regression
-    (Spark ML, distributed) that tells from the phone's acceleration whether
-    the device saw the person close (a step onto the trainer: distance below
-    ``near_cm``). Rows are split into train and held-out sets by a hash of the
-    reading, so the split does not depend on partitioning. Returns one row:
-    training and held-out row counts, held-out accuracy and area under ROC,
-    and the fitted coefficients."""
+    """Train a step detector on pairs of readings of a phone and its owner's
+    device: a logistic regression (Spark ML, distributed) that tells from the
+    phone's acceleration whether the device saw the person close (a step onto
+    the trainer: distance below ``near_cm``).
+
+    People are held out whole, by a hash of ``user``, so nothing of a person
+    scored was learned from. Returns one row: training and held-out row counts,
+    held-out accuracy and area under ROC, and the fitted coefficients; what
+    cannot be told for lack of rows is null."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    rows = training.where(F.col("x").isNotNull() & F.col("y").isNotNull()
-                          & F.col("z").isNotNull() & F.col("distancefromobject").isNotNull())
-    data = rows.select(
+    data = training.dropna(subset=["user", "x", "y", "z", "distancefromobject"]).select(
         "x", "y", "z",
         F.sqrt(F.col("x") ** 2 + F.col("y") ** 2 + F.col("z") ** 2).alias("magnitude"),
         (F.col("distancefromobject") < near_cm).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("user", "sensorreadingtime", "serialnumber", "x", "y", "z"),
-                F.lit(1000)) < int(test_share * 1000)).alias("held_out"))
+        (F.pmod(F.xxhash64("user"), F.lit(1000)) < int(test_share * 1000)).alias("held_out")).checkpoint()
     features = VectorAssembler(inputCols=["x", "y", "z", "magnitude"], outputCol="features")
     train = features.transform(data.where(~F.col("held_out")))
     test = features.transform(data.where(F.col("held_out")))
-    limit = 50
-    while (model := LogisticRegression(maxIter=limit, regParam=0.0).fit(train)).summary.totalIterations >= limit:
-        limit *= 2  # stopped early: fit again with room to converge
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored) \
-        if scored.select("label").distinct().count() > 1 else None
-    coef = [float(c) for c in model.coefficients]
-    return scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    ).select(
-        F.lit(train.count()).cast("bigint").alias("n_train"), "n_test", "accuracy",
-        F.lit(auc).cast("double").alias("auc"),
-        F.lit(float(model.intercept)).alias("intercept"),
-        F.lit(coef[0]).alias("coef_x"), F.lit(coef[1]).alias("coef_y"),
-        F.lit(coef[2]).alias("coef_z"), F.lit(coef[3]).alias("coef_magnitude"))
+    n_train, n_test = train.count(), test.count()
+    accuracy = auc = intercept = None
+    coef = [None] * 4
+    if n_train:
+        limit = 50
+        while (model := LogisticRegression(maxIter=limit, regParam=0.0).fit(train)).summary.totalIterations >= limit:
+            limit *= 2  # stopped early: fit again with room to converge
+        intercept, coef = float(model.intercept), [float(c) for c in model.coefficients]
+        scored = model.transform(test)
+        accuracy, classes = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
+                                       F.countDistinct("label")).first()
+        if classes > 1:
+            auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    return training.sparkSession.createDataFrame(
+        [(n_train, n_test, accuracy, auc, intercept, *coef)],
+        "n_train long, n_test long, accuracy double, auc double, intercept double, "
+        "coef_x double, coef_y double, coef_z double, coef_magnitude double")
 
 
 # ---------------------------------------------------------------- jobs
@@ -223,9 +233,9 @@ def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of device distance from phone acceleration."""
-    return fit_distance_regression(lakehouse.machine_learning_curated(spark, data_dir))
+    return fit_distance_regression(*lakehouse.trusted_sensor_readings(spark, data_dir))
 
 
 def step_detection_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Step detector trained on the curated sensor table, with held-out scores."""
-    return fit_step_detector(lakehouse.machine_learning_curated(spark, data_dir))
+    """Step detector trained on owner-matched sensor pairs, with held-out scores."""
+    return fit_step_detector(lakehouse.machine_learning_curated_owner_matched(spark, data_dir))

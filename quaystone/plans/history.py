@@ -21,6 +21,7 @@ from quaystone.functions import full_name
 from quaystone.operators.latest import latest_per_key
 from quaystone.sinks import tables as tbl
 from quaystone.sinks.csv_files import read_quoted_csv, write_quoted_csv
+from quaystone.sinks.layout import write_layout
 from quaystone.sources.event_csv import (
     bad_number,
     csv_records,
@@ -134,8 +135,8 @@ def record_counts(lines: DataFrame) -> DataFrame:
 
 
 def file_date(file_name_col: str = "file_name"):
-    """The date in a daily file's name."""
-    return F.to_date(F.regexp_extract(file_name_col, r"(\d{4}-\d{2}-\d{2})", 1))
+    """The date in a daily file's name, null if it has none."""
+    return F.regexp_extract(file_name_col, r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def merge_latest(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -146,13 +147,10 @@ def merge_latest(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
 
 # ---------------------------------------------------------------- storage
 
-def write_keyed_table(spark: SparkSession, df: DataFrame, table: str, location: str,
-                      bucket_by: str, sort_by: list[str], buckets: int) -> None:
-    """Store a keyed table bucketed on its partition key, sorted on its key."""
-    (df.repartition(buckets, bucket_by).sortWithinPartitions(*sort_by)
-     .write.mode("overwrite").format("parquet")
-     .bucketBy(buckets, bucket_by).sortBy(*sort_by)
-     .option("path", location).saveAsTable(table))
+def write_keyed_table(df: DataFrame, name: str, table: str, location: str, buckets: int) -> None:
+    """Store the keyed table ``name`` as ``table``, bucketed and sorted on its key."""
+    _, bucket_by, sort_by = KEYED_TABLES[name]
+    write_layout(df, table, location, buckets, bucket_by, sort_by)
 
 
 def load_history(spark: SparkSession, csv_root: str, database: str, out_root: str,
@@ -165,36 +163,36 @@ def load_history(spark: SparkSession, csv_root: str, database: str, out_root: st
     counts = {"event_extract": read_quoted_csv(
         spark, extract_path, schemas.EVENT_EXTRACT_COLUMNS)}
     for name, df in keyed_frames(records).items():
-        _, bucket_by, sort_by = KEYED_TABLES[name]
         table = f"{database}.{name}"
-        write_keyed_table(spark, df, table, f"{out_root}/{name}", bucket_by, sort_by, buckets)
+        write_keyed_table(df, name, table, f"{out_root}/{name}", buckets)
         counts[name] = spark.table(table)
     return tbl.frame_row_counts(counts)
 
 
-def upsert_session_items(spark: SparkSession, records: DataFrame, cut: dt.date,
-                         database: str, out_root: str, buckets: int = 64) -> DataFrame:
-    """Store the session items of files dated before ``cut``, then merge the
-    records of files dated ``cut`` or later as a batch: a batch row replaces
-    the stored row of its key regardless of ts. The merged table is written
-    to a new location and the table is switched to it, so readers never see
-    a half-written table. Returns the table after the merge."""
-    table = f"{database}.session_items"
-    dated = records.withColumn("_file_date", file_date())
-    before = dated.where(F.col("_file_date") < F.lit(cut)).drop("_file_date")
-    after = dated.where(F.col("_file_date") >= F.lit(cut)).drop("_file_date")
-    write_keyed_table(spark, session_items(before), table, f"{out_root}/v0",
-                      "sessionId", ["sessionId", "itemInSession"], buckets)
-    merged = merge_latest(spark.table(table), session_items(after), ["sessionId", "itemInSession"])
-    new_location = f"{out_root}/v-{uuid.uuid4().hex[:8]}"
-    staged = f"{database}.session_items_next"
-    write_keyed_table(spark, merged, staged, new_location,
-                      "sessionId", ["sessionId", "itemInSession"], buckets)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+def upsert_keyed_table(spark: SparkSession, name: str, batch: DataFrame, database: str,
+                       out_root: str, buckets: int = 64) -> DataFrame:
+    """Merge ``batch``, one row per key, into the stored keyed table ``name``: a
+    batch row replaces the stored row of its key, whichever is newer. The merged
+    rows are written to a new folder under ``out_root`` and the table is pointed
+    to it in one statement, so readers always find a whole table. The folder it
+    had before is left in place. Returns the table after the merge."""
+    table, staged = f"{database}.{name}", f"{database}.{name}_{uuid.uuid4().hex[:8]}"
+    location = f"{out_root}/{name}-{uuid.uuid4().hex[:8]}"
+    merged = merge_latest(spark.table(table), batch, KEYED_TABLES[name][2])
+    write_keyed_table(merged, name, staged, location, buckets)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.sql(f"DROP TABLE {staged}")  # an external table: its files stay
     return spark.table(table)
 
 
+def split_by_file_date(records: DataFrame, cut: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Records of files dated before ``cut``, and those of later files. A file
+    without a date in its name fails the query."""
+    undated = F.raise_error(F.concat(F.lit("no date in file name: "), "file_name")).cast("date")
+    date = F.coalesce(file_date(), undated)
+    return records.where(date < F.lit(cut)), records.where(date >= F.lit(cut))
+
+
 # ---------------------------------------------------------------- lookups
 
 def lookup_session_item(items: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

@@ -106,33 +106,32 @@ def latest_customer_versions(customers: DataFrame) -> DataFrame:
     return out.select(*CUSTOMER_COLUMNS)
 
 
-def consent_violations(customers: DataFrame, zone_tables: dict[str, DataFrame]) -> DataFrame:
-    """Per zone table: rows, and rows whose person has no consenting record
-    (accelerometer side by ``user`` = e-mail, device side by serial number).
-    Consenting e-mails and serials are reduced to distinct keys first."""
+def _rows_per_time(readings: DataFrame, time: str, person: str, consenting: DataFrame) -> DataFrame:
+    """``time``, and its ``n`` readings, ``n_good`` of them of a consenting person."""
+    known = consenting.toDF("_known").distinct()
+    return (readings.join(known, F.col(person) == F.col("_known"), "left")
+            .groupBy(F.col(time).alias("time"))
+            .agg(F.count("*").alias("n"), F.count("_known").alias("n_good")))
+
+
+def consent_violations(customers: DataFrame, acc_trusted: DataFrame, step_trusted: DataFrame) -> DataFrame:
+    """Per sensor table: its rows, and those whose person has no consenting record
+    (phones by ``user`` = e-mail, devices by serial number). The rows of
+    ``machine_learning_table`` are counted from the readings at each time, without
+    building the pairs."""
     trusted = trusted_customers(customers)
-    emails = trusted.select(F.col("email").alias("_k")).distinct()
-    serials = trusted.select(F.col("serialNumber").alias("_k")).distinct()
-    parts = []
-    for name, df in zone_tables.items():
-        cols = [c.lower() for c in df.columns]
-        bad = F.lit(False)
-        probe = df
-        if "user" in cols:
-            probe = probe.join(emails.withColumnRenamed("_k", "_email"),
-                               probe["user"] == F.col("_email"), "left")
-            bad = bad | F.col("_email").isNull()
-        if "serialnumber" in cols:
-            probe = probe.join(serials.withColumnRenamed("_k", "_serial"),
-                               probe["serialnumber"] == F.col("_serial"), "left")
-            bad = bad | F.col("_serial").isNull()
-        parts.append(probe.agg(F.count(F.lit(1)).alias("rows"),
-                               F.count_if(bad).alias("violating_rows"))
-                     .select(F.lit(name).alias("table_name"), "rows", "violating_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    phone = _rows_per_time(acc_trusted, "timestamp", "user", trusted.select("email"))
+    device = _rows_per_time(step_trusted, "sensorreadingtime", "serialnumber", trusted.select("serialNumber"))
+    pairs = phone.join(device.toDF("_time", "_n", "_good"), F.col("time") == F.col("_time")).select(
+        (F.col("n") * F.col("_n")).alias("n"), (F.col("n_good") * F.col("_good")).alias("n_good"))
+
+    def counted(name: str, counts: DataFrame) -> DataFrame:
+        return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                          F.coalesce(F.sum(F.col("n") - F.col("n_good")), F.lit(0)).alias("violating_rows")
+                          ).select(F.lit(name).alias("table_name"), "rows", "violating_rows")
+
+    return (counted("accelerometer_trusted", phone).unionByName(counted("step_trainer_trusted", device))
+            .unionByName(counted("machine_learning_curated", pairs)))
 
 
 # ---------------------------------------------------------------- pipeline
@@ -248,17 +247,17 @@ def customer_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_customer_versions(device_customers(spark, data_dir))
 
 
-def consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the three sensor zone tables for readings of non-consenting people."""
+def trusted_sensor_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the curated training table: trusted phone readings and
+    trusted device readings."""
     cust, acc, step = _inputs(spark, data_dir)
     cust_t = trusted_customers(cust)
-    acc_t = trusted_accelerometer(acc, cust_t)
-    step_t = trusted_step_trainer(step, curated_customers(cust_t, acc))
-    return consent_violations(cust, {
-        "accelerometer_trusted": acc_t,
-        "step_trainer_trusted": step_t,
-        "machine_learning_curated": machine_learning_table(acc_t, step_t),
-    })
+    return trusted_accelerometer(acc, cust_t), trusted_step_trainer(step, curated_customers(cust_t, acc))
+
+
+def consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the three sensor zone tables for readings of non-consenting people."""
+    return consent_violations(device_customers(spark, data_dir), *trusted_sensor_readings(spark, data_dir))
 
 
 def lakehouse_zones_build(spark: SparkSession, data_dir: str) -> DataFrame:

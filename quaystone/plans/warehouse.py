@@ -24,6 +24,7 @@ from quaystone.operators.joins import broadcast_if_small
 from quaystone.operators.latest import latest_per_key
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
+from quaystone.sinks.layout import write_layout
 from quaystone.sources.json_files import read_json_by_name, read_json_by_paths
 from quaystone.sources.tables import listen_events, song_catalog
 
@@ -206,32 +207,6 @@ WAREHOUSE_TABLES = {
 }
 
 
-def write_layout(df: DataFrame, table: str, location: str, buckets: int | None = None,
-                 bucket_by: str | None = None, sort_by: list[str] | None = None,
-                 compression: str = "zstd", spread: int = 4) -> None:
-    """Write ``df`` as a Parquet table at ``location``: optionally bucketed on
-    one column (rows of a key share a bucket, so joins on it need no shuffle
-    and key filters read one bucket) and sorted within files (tight Parquet
-    min/max statistics for range filters), compressed with ``compression``.
-
-    Rows are shuffled on (bucket, salt) with ``spread`` salts per bucket: a
-    bucket may hold several files, so a key holding a large share of all rows
-    (a kiosk account) is written by ``spread`` tasks instead of one."""
-    w = df
-    if bucket_by:
-        bucket = F.pmod(F.hash(F.col(bucket_by)), F.lit(buckets))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        w = w.repartition(buckets * spread, bucket, salt)
-    if sort_by:
-        w = w.sortWithinPartitions(*sort_by)
-    writer = w.write.mode("overwrite").format("parquet").option("compression", compression)
-    if bucket_by:
-        writer = writer.bucketBy(buckets, bucket_by)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-    writer.option("path", location).saveAsTable(table)
-
-
 def rebuild_star(spark: SparkSession, events: DataFrame, songs: DataFrame, database: str,
                  root: str, buckets: int = 64) -> DataFrame:
     """Drop and rebuild the seven warehouse tables from raw log and song rows;

@@ -104,7 +104,7 @@ def test_song_transition_rank_matches_power_iteration(spark, sf_small, duck):
 
 def test_regression_matches_least_squares(spark, sf_small):
     ml = lakehouse.machine_learning_curated(spark, sf_small)
-    got = analytics.fit_distance_regression(ml).first()
+    got = analytics.step_distance_regression(spark, sf_small).first()
     data = np.array([(r["x"], r["y"], r["z"], r["distancefromobject"]) for r in ml.collect()
                      if None not in (r["x"], r["y"], r["z"], r["distancefromobject"])], dtype=float)
     x = np.column_stack([np.ones(len(data)), data[:, :3]])
@@ -117,9 +117,11 @@ def test_regression_matches_least_squares(spark, sf_small):
 
 def test_regression_minimum_norm_when_not_unique(spark):
     # x always equals y: the fit is not unique, the minimum-norm one splits it.
-    rows = [(float(i), float(i), 0.0, 3 * i + 1) for i in range(10)]
-    df = spark.createDataFrame(rows, "x double, y double, z double, distancefromobject int")
-    got = analytics.fit_distance_regression(df).first()
+    phone = spark.createDataFrame([(i, float(i), float(i), 0.0) for i in range(10)],
+                                  "timestamp long, x double, y double, z double")
+    device = spark.createDataFrame([(i, 3 * i + 1) for i in range(10)],
+                                   "sensorreadingtime long, distancefromobject int")
+    got = analytics.fit_distance_regression(phone, device).first()
     assert math.isclose(got["bx"], 1.5, abs_tol=1e-6) and math.isclose(got["by"], 1.5, abs_tol=1e-6)
     assert math.isclose(got["intercept"], 1.0, abs_tol=1e-6) and got["rmse"] < 1e-6
 
@@ -162,12 +164,20 @@ def test_heavy_artists(spark, sf_small, duck):
     assert all(abs(got[a] - counts[a]) <= 0.001 * n for a in got)
 
 
-def test_step_detector_reports_held_out_scores(spark, sf_small):
-    ml = lakehouse.machine_learning_curated(spark, sf_small)
-    r = analytics.fit_step_detector(ml).first()
-    total = ml.dropna(subset=["x", "y", "z", "distancefromobject"]).count()
-    assert r["n_train"] + r["n_test"] == total
-    assert 0.0 <= r["accuracy"] <= 1.0
+def test_step_detector_learns_across_people(spark):
+    # Made-up readings of 40 people: strong acceleration along x means a near
+    # step, but for one reading in ten.
+    rng = np.random.default_rng(3)
+    x, y, z = rng.normal(size=(3, 4000)).tolist()
+    near = (np.array(x) > 0) ^ (np.arange(4000) % 10 == 0)
+    rows = [(f"u{i // 100}", x[i], y[i], z[i], 100 if near[i] else 300) for i in range(4000)]
+    table = spark.createDataFrame(rows, "user string, x double, y double, z double, distancefromobject int")
+    r = analytics.fit_step_detector(table).first()
+    assert r["n_train"] + r["n_test"] == 4000
+    assert r["n_train"] % 100 == 0 and r["n_test"] >= 100  # people are held out whole
+    assert 0.85 < r["accuracy"] < 0.95 and r["auc"] > 0.85 and r["coef_x"] > 0
+    nothing = analytics.fit_step_detector(table.limit(0)).first()
+    assert tuple(nothing)[:4] == (0, 0, None, None)
 
 
 def test_successor_across_blocks_matches_sorting(spark):

@@ -53,9 +53,10 @@ def test_collinear_columns_give_the_shortest_solution(spark):
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(2, 20_000))
     z, d = x + y, 3 * x + rng.normal(size=20_000)
-    rows = spark.createDataFrame(list(zip(*(c.tolist() for c in (x, y, z, d)))),
-                                 "x double, y double, z double, distancefromobject double")
-    got = analytics.fit_distance_regression(rows).first()
+    rows = spark.createDataFrame(list(zip(range(len(x)), *(c.tolist() for c in (x, y, z, d)))),
+                                 "timestamp long, x double, y double, z double, distancefromobject double")
+    device = rows.select(F.col("timestamp").alias("sensorreadingtime"), "distancefromobject")
+    got = analytics.fit_distance_regression(rows, device).first()
     want = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x, y, z]), d, rcond=1e-10)[0]
     assert list(got)[:4] == pytest.approx(want.tolist(), abs=1e-6)
 

@@ -5,12 +5,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.plans import history as h
 from quaystone.session import work_dir
 from quaystone.sinks import tables as tbl
 from quaystone.sinks.csv_files import read_quoted_csv, write_quoted_csv
+from quaystone.sinks.layout import write_layout
 from quaystone.sources.event_csv import read_event_csv, read_text_lines
 
 HEADER = ",".join(schemas.EVENT_CSV_HEADER)
@@ -125,10 +127,47 @@ def test_load_lookup_and_upsert(spark, folder):
     playlist = h.lookup_user_session_playlist(spark.table(f"{db}.user_session_songs"), 8, 11)
     assert [r["itemInSession"] for r in playlist.collect()] == [2, 3]
     records = read_event_csv(spark, folder)
-    merged = h.upsert_session_items(spark, records, dt.date(2025, 3, 2), db, root + "/up", 4)
-    again = h.upsert_session_items(spark, records, dt.date(2025, 3, 2), db, root + "/up2", 4)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect()))
-    assert {(r[0], r[1]): r[4] for r in merged.collect()}[(10, 1)] == "Song B2"
+    before, after = h.split_by_file_date(records, dt.date(2025, 3, 2))
+    h.write_keyed_table(h.session_items(before), "session_items", f"{db}.session_items", root + "/old", 4)
+    merged = h.upsert_keyed_table(spark, "session_items", h.session_items(after), db, root, 4).collect()
+    again = h.upsert_keyed_table(spark, "session_items", h.session_items(after), db, root, 4).collect()
+    assert sorted(map(tuple, merged)) == sorted(map(tuple, again))
+    assert {(r[0], r[1]): r[4] for r in merged}[(10, 1)] == "Song B2"
+    # The batch wins even with older records: the first day's rows come back.
+    older = h.upsert_keyed_table(spark, "session_items", h.session_items(before), db, root, 4).collect()
+    first = {(r[0], r[1]): tuple(r) for r in h.session_items(before).collect()}
+    assert {k: v for k, v in ((r[:2], tuple(r)) for r in older) if k in first} == first
+    assert len(older) == len(merged)
+
+
+def test_undated_files_fail_the_split(spark):
+    records = spark.createDataFrame([("events.csv",)], "file_name string")
+    with pytest.raises(Exception, match="no date in file name"):
+        h.split_by_file_date(records, dt.date(2025, 3, 2))[0].collect()
+
+
+def test_hot_keys_are_written_by_several_tasks(spark):
+    # A third of the rows have one key.
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).cast("int").alias("sessionId"),
+        F.col("id").cast("int").alias("itemInSession"), F.sha2(F.col("id").cast("string"), 256).alias("artist"),
+        F.lit(1.0).alias("length"), F.lit("s").alias("song"))
+    root = work_dir(spark, "test-layout")
+    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        h.write_keyed_table(rows, "session_items", f"{db}.session_items", root + "/items", 4)
+        write_layout(rows, f"{db}.plain", root + "/plain", sort_by=["itemInSession"])
+    finally:
+        spark.conf.unset(size)
+    file = F.col("_metadata.file_path")
+    stored = spark.read.parquet(root + "/items")
+    assert stored.count() == 60_000
+    assert stored.where("sessionId = 7").select(file).distinct().count() > 1
+    ranges = sorted(tuple(r) for r in spark.read.parquet(root + "/plain").groupBy(file).agg(
+        F.min("itemInSession").alias("low"), F.max("itemInSession").alias("high")).select("low", "high").collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_quoted_extract_round_trip(spark, folder, tmp_path):

@@ -77,9 +77,12 @@ def test_consent_and_curation_on_hand_rows(spark):
     owned = lakehouse.machine_learning_owner_matched(acc_t, step_t, curated)
     assert sorted((r["user"], r["serialnumber"]) for r in owned.collect()) == [
         ("ann@x.org", "SN1"), ("cy@x.org", "SN2"), ("cy@x.org", "SN2")]
-    audit = {r["table_name"]: r["violating_rows"] for r in
-             lakehouse.consent_violations(cust, {"acc": acc_t, "ml": ml}).collect()}
-    assert audit == {"acc": 0, "ml": 0}
+    audit = [tuple(r)[1:] for r in lakehouse.consent_violations(cust, acc_t, step_t).collect()]
+    assert audit == [(3, 0), (2, 0), (3, 0)]
+    # Unfiltered readings: two of three people and one of two devices at time 1000 have no consent.
+    raw_step = step.toDF("sensorreadingtime", "serialnumber", "distancefromobject")
+    audit = [tuple(r)[1:] for r in lakehouse.consent_violations(cust, acc, raw_step).collect()]
+    assert audit == [(4, 2), (3, 1), (7, 5)]
     latest = {r["email"]: r for r in lakehouse.latest_customer_versions(cust).collect()}
     assert latest["ann@x.org"]["shareWithResearchAsOfDate"] == 0
 
