@@ -24,8 +24,7 @@ from quaystone.sinks.csv_files import read_quoted_csv, write_quoted_csv
 from quaystone.sinks.layout import write_layout
 from quaystone.sources.event_csv import (
     bad_number,
-    csv_records,
-    field_count,
+    lines_of_records,
     parse_text_fields,
     read_event_csv,
     read_text_lines,
@@ -102,32 +101,41 @@ def keyed_frames(records: DataFrame) -> dict[str, DataFrame]:
 def validate_records(lines: DataFrame) -> DataFrame:
     """Bad data records of CSV files given as physical lines: ``field_count``
     when a record does not have exactly 17 fields, else ``bad_number`` when a
-    numeric field is not a number of its type. Header lines are skipped. Each
-    record is tokenized once; the checks read the parsed fields."""
-    recs = csv_records(lines).where(F.col("record_no") > 1)
-    n = len(schemas.EVENT_CSV_HEADER)
-    parsed = recs.select("file_name", "line_no", field_count("record").alias("fields"),
-                         parse_text_fields("record").alias("f"))
+    numeric field is not a number of its type. Header lines are skipped.
+
+    Fields are counted line by line. Only records with the right number are put
+    together and parsed, so a stray quote, which makes one record of all lines
+    after it, never builds a text of that length."""
+    data = lines_of_records(lines).where(~F.col("header"))
+    fields = F.sum("commas") + 1
+    # With 17 fields and an open quote, the last field runs to the file's end.
+    reason = (F.when(fields != len(schemas.EVENT_CSV_HEADER), "field_count")
+              .when(F.sum("quotes") % 2 == 1, "bad_number"))
+    misshapen = (data.groupBy("file_name", "record").agg(reason.alias("reason"))
+                 .where(F.col("reason").isNotNull()))
+
     def any_bad(fields):
         bad = F.lit(False)
         for name, to in schemas.EVENT_CSV_NUMERIC.items():
             bad = bad | bad_number(fields[name], to)
         return bad
 
+    whole = (data.join(misshapen, ["file_name", "record"], "left_anti").groupBy("file_name", "record")
+             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts")))
     # The parsed struct is referenced once (through a lambda), so the
     # optimizer cannot copy the CSV parse into every field check.
-    numeric_bad = F.transform(F.array(F.col("f")), any_bad)[0]
-    reason = (F.when(F.col("fields") != n, F.lit("field_count"))
-              .when(numeric_bad, F.lit("bad_number")))
-    return (parsed.select("file_name", "line_no", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    parsed = F.array(parse_text_fields(F.array_join("parts.line", "\n")))
+    mistyped = whole.where(F.transform(parsed, any_bad)[0]).select(
+        "file_name", "record", F.lit("bad_number").alias("reason"))
+    return misshapen.unionByName(mistyped).withColumnRenamed("record", "line_no")
 
 
 def record_counts(lines: DataFrame) -> DataFrame:
     """Data records per file (header excluded, a record spanning lines counted
     once, header-only files 0) plus a '*' row with the total."""
-    per_file = (csv_records(lines).groupBy("file_name")
-                .agg(F.count_if(F.col("record_no") > 1).alias("record_count")))
+    first_line = (F.col("line_no") == F.col("record")) & ~F.col("header")
+    per_file = (lines_of_records(lines).groupBy("file_name")
+                .agg(F.count_if(first_line).alias("record_count")))
     total = per_file.agg(F.coalesce(F.sum("record_count"), F.lit(0)).cast("bigint")
                          .alias("record_count")).select(F.lit("*").alias("file_name"),
                                                         "record_count")

@@ -181,6 +181,31 @@ def build_zones(spark: SparkSession, customers: DataFrame, accelerometer: DataFr
     return tbl.table_row_counts(spark, names)
 
 
+def withdrawn_people(customers: DataFrame) -> DataFrame:
+    """``email`` of people who once gave research consent and have a latest
+    record without it."""
+    gone = F.coalesce(~has_research_consent(), F.lit(True))
+    return (customers.groupBy("email")
+            .agg(F.max(F.struct("lastUpdateDate", gone.alias("gone"))).alias("latest"), F.min(gone).alias("never"))
+            .where(F.col("latest.gone") & ~F.col("never")).select("email"))
+
+
+def purge_withdrawn(spark: SparkSession, customers: DataFrame, accelerometer: DataFrame,
+                    step_trainer: DataFrame, root: str, database: str, job: str = "consent_withdrawal_purge"
+                    ) -> DataFrame:
+    """Replace the stored zone tables by what they hold without the people who
+    have withdrawn their consent, and report each table's ``rows_before``,
+    ``rows_after`` and ``rows_removed``. Landing data stays as it is."""
+    names = {z: f"{database}.{z}" for z in ZONE_ORDER}
+    before = {r["table_name"]: r["row_count"] for r in tbl.table_row_counts(spark, names).collect()}
+    remaining = customers.join(withdrawn_people(customers), "email", "left_anti")
+    after = build_zones(spark, remaining, accelerometer, step_trainer, root, database, job)
+    known = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("table_name")]
+    return after.select("table_name", known.cast("bigint").alias("rows_before"),
+                        F.col("row_count").alias("rows_after"),
+                        (known - F.col("row_count")).cast("bigint").alias("rows_removed"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -196,6 +221,16 @@ def _published(spark: SparkSession, zone: str, rows: DataFrame) -> DataFrame:
     return store_zone(spark, zone, rows, root, database, zone, run)
 
 
+def consent_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the zones, then remove what is there only through people who have
+    since withdrawn their research consent; rows per table before and after."""
+    root = work_dir(spark, "purge")
+    database = tbl.create_namespace(spark, "purge_" + root.rsplit("-", 1)[-1], root + "/db")
+    inputs = _inputs(spark, data_dir)
+    build_zones(spark, *inputs, root, database)
+    return purge_withdrawn(spark, *inputs, root, database)
+
+
 def customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trusted zone of customers with research consent and return it."""
     return _published(spark, "customer_trusted", trusted_customers(device_customers(spark, data_dir)))
@@ -345,3 +380,16 @@ SELECT 'machine_learning_curated', count(*),
        count(*) FILTER (WHERE user NOT IN (SELECT email FROM ok_email)
                         OR serialnumber NOT IN (SELECT serialNumber FROM ok_serial))
 FROM ({MACHINE_LEARNING_CURATED_SQL})"""
+
+CONSENT_WITHDRAWAL_PURGE_SQL = f"""
+WITH latest AS (SELECT email, max(lastUpdateDate) AS at FROM device_customers GROUP BY email),
+remaining_customers AS (
+  SELECT * FROM device_customers c WHERE c.email IS NULL OR c.email NOT IN (
+    SELECT d.email FROM device_customers d JOIN latest l ON d.email = l.email
+    GROUP BY d.email HAVING bool_or(coalesce(d.shareWithResearchAsOfDate, 0) <> 0)
+       AND bool_or(d.lastUpdateDate = l.at AND coalesce(d.shareWithResearchAsOfDate, 0) = 0)))
+SELECT b.table_name, b.row_count AS rows_before, a.row_count AS rows_after,
+       b.row_count - a.row_count AS rows_removed
+FROM ({LAKEHOUSE_ZONE_COUNTS_SQL}) b
+JOIN ({LAKEHOUSE_ZONE_COUNTS_SQL.replace("device_customers", "remaining_customers")}) a
+  ON a.table_name = b.table_name"""

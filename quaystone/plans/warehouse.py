@@ -332,15 +332,18 @@ SELECT user_id, first_name, last_name, gender, level FROM (
   WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '')
 WHERE rn = 1"""
 
+# The fact without its surrogate key, whose values are open.
+SONGPLAYS_SQL = f"""
+SELECT DISTINCT {START_TIME_SQL} AS start_time, e.userId AS user_id, e.level, s.song_id,
+       e.artist AS artist_id, e.sessionId, e.location, e.userAgent
+FROM listen_events e LEFT JOIN ({STAGED_SONGS_SQL}) s
+  ON e.artist = s.artist_id AND e.song = s.title
+WHERE e.page = 'NextSong'"""
+
 WAREHOUSE_STAR_COUNTS_SQL = f"""
 SELECT 'events_stage' AS table_name, count(*) AS row_count FROM listen_events
 UNION ALL SELECT 'songs_stage', count(*) FROM song_catalog
-UNION ALL SELECT 'songplays', count(*) FROM (
-  SELECT DISTINCT {START_TIME_SQL} AS start_time, e.userId, e.level, s.song_id, e.artist,
-         e.sessionId, e.location, e.userAgent
-  FROM listen_events e LEFT JOIN ({STAGED_SONGS_SQL}) s
-    ON e.artist = s.artist_id AND e.song = s.title
-  WHERE e.page = 'NextSong')
+UNION ALL SELECT 'songplays', count(*) FROM ({SONGPLAYS_SQL})
 UNION ALL SELECT 'users', count(*) FROM ({DIM_USERS_SQL})
 UNION ALL SELECT 'songs', count(*) FROM ({DIM_SONGS_SQL})
 UNION ALL SELECT 'artists', count(*) FROM ({DIM_ARTISTS_SQL})

@@ -8,9 +8,9 @@ Two views of a folder:
 
 * ``read_event_csv`` -- typed records through Spark's CSV reader (recursive,
   header skipped per file, multi-line records, fail-fast on bad numbers).
-* ``read_text_lines`` / ``csv_records`` -- the physical lines with their
-  line numbers, and the records assembled from them, for validation and
-  per-file record counts where line positions matter.
+* ``read_text_lines`` / ``lines_of_records`` -- the physical lines with their
+  line numbers, and the record each belongs to, for validation and per-file
+  record counts where line positions matter. Large files are split over tasks.
 """
 
 from __future__ import annotations
@@ -52,45 +52,55 @@ def read_event_csv(spark: SparkSession, root: str, fail_fast: bool = True) -> Da
 
 def read_text_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Physical lines of every file under ``root``: ``file_name`` (relative to
-    ``root``), ``line_no`` from 1, ``line`` without its terminator. Each file is
-    read whole by one task (line numbers need the file's order)."""
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", glob).text(root, wholetext=True))
-    files = files.select(relative_file_path(root).alias("file_name"), "value")
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-    return (lines.where(~((F.col("pos") == 0) & (F.col("line") == "")))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-
-
-def csv_records(lines: DataFrame) -> DataFrame:
-    """Assemble CSV records from physical lines: a line continues the previous
-    record while that record has an odd number of quote characters so far.
-    Returns ``file_name, line_no`` (of the record's first line),
-    ``record_no`` (1-based within the file, the header included) and
-    ``record`` (its lines joined by line feeds)."""
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    before = F.coalesce(F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = (lines.withColumn("q", quotes)
-              .withColumn("starts", (before % 2 == 0).cast("int")))
-    numbered = marked.withColumn(
-        "record_no", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = numbered.groupBy("file_name", "record_no").agg(
-        F.min("line_no").alias("line_no"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-    return grouped.select(
-        "file_name", "line_no", "record_no",
-        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"))
-
-
-def field_count(record: Column | str) -> Column:
-    """Number of fields of a CSV record: commas outside quotes, plus one.
-    Quoted runs (a doubled quote is two adjacent runs) are removed first, so
-    the count is one linear pass over the text."""
-    rec = F.col(record) if isinstance(record, str) else record
-    bare = F.regexp_replace(rec, r'"[^"]*"', "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+    ``root``), ``line_no`` from 1, ``line`` without its terminator, and
+    ``split``, where the part of the file begins that one task reads. Lines are
+    numbered within their split; one row per split tells how many lines come
+    before it."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("lineSep", "\n").text(root)
+             .select(relative_file_path(root).alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("at"),
+                     F.regexp_replace("value", r"\r$", "").alias("line")))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "split").count().select(
+        "file_name", "split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("at"))
+    return (lines.withColumn("own", own).join(splits, ["file_name", "split"])
+            .select("file_name", (F.col("before") + F.col("own")).cast("int").alias("line_no"), "line", "split")
+            .where((F.col("line_no") > 1) | (F.col("line") != "")))
+
+
+def lines_of_records(lines: DataFrame) -> DataFrame:
+    """Tell which CSV record each line of ``read_text_lines`` belongs to: a line
+    continues the record before it while the quotes so far are odd in number.
+
+    Returns ``file_name, line_no, line``, ``record`` (the number of the record's
+    first line), ``header`` (whether it is the file's first record), ``quotes``
+    and ``commas``, the line's quote characters and its commas outside quotes.
+    Quotes are counted within a split and carried over by one row per split."""
+    own = Window.partitionBy("file_name", "split").orderBy("line_no")
+    whole = Window.partitionBy("file_name")
+    earlier = whole.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("quotes").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = (lines.withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"'))))
+               .withColumn("odd", before % 2))
+    splits = (counted.groupBy("file_name", "split")
+              .agg(F.sum("quotes").alias("sum"), F.min("line_no").alias("first"),
+                   F.max(F.when(F.col("odd") == 0, F.col("line_no"))).alias("last_even"),
+                   F.max(F.when(F.col("odd") == 1, F.col("line_no"))).alias("last_odd"))
+              .withColumn("open", F.coalesce(F.sum("sum").over(earlier), F.lit(0)) % 2)
+              .withColumn("last", F.when(F.col("open") == 0, F.col("last_even")).otherwise(F.col("last_odd")))
+              .select("file_name", "split", "open", F.last("last", True).over(earlier).alias("carried"),
+                      F.min("first").over(whole).alias("head")))
+    begins = F.col("odd") == F.col("open")
+    started = F.max(F.when(begins, F.col("line_no"))).over(own.rowsBetween(Window.unboundedPreceding, 0))
+    # A quoted run ends at its quote or, if the field goes on, with the line.
+    bare = F.regexp_replace(F.concat(F.when(begins, "").otherwise('"'), "line"), r'"[^"]*("|$)', "")
+    return (counted.join(splits, ["file_name", "split"])
+            .withColumn("record", F.coalesce(started, F.col("carried")))
+            .select("file_name", "line_no", "line", "record", (F.col("record") == F.col("head")).alias("header"),
+                    "quotes", (F.length(bare) - F.length(F.replace(bare, F.lit(",")))).alias("commas")))
 
 
 def parse_text_fields(record: Column | str) -> Column:

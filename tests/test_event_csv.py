@@ -191,3 +191,47 @@ def test_extract_read_back_typed(spark, folder):
     assert len(rows) == 6
     assert {(r["sessionId"], r["itemInSession"]) for r in rows} >= {(10, 0), (11, 2)}
     assert all(isinstance(r["length"], float) for r in rows if r["length"] is not None)
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    # Titles with line breaks, and a stray quote near the end, made up for the test.
+    root = str(tmp_path / "split")
+    lines = [HEADER]
+    bad = set()
+    for i in range(400):
+        if i % 7 == 0:
+            bad.add((len(lines) + 1, "bad_number"))
+        number = " 1" if i % 7 == 0 else "1"
+        lines += [f'"A, ""B""",Logged In,A,F,{number},L,1.0,free,X,PUT,NextSong,,1,"One', f'Two, {i}",200,1,2']
+    bad.add((len(lines) + 1, "field_count"))
+    lines += ['A,"Logged In,A,F,1'] * 2 + ['"A",b,"c'] * 30
+    _write(root, "event_data/c000/2025-03-01-events.csv", lines)
+    stray_end = len(lines)
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "3000")
+    try:
+        text = read_text_lines(spark, root)
+        assert text.select("split").distinct().count() > 5
+        assert [r["line"] for r in text.orderBy("line_no").collect()] == lines
+        found = {(r["line_no"], r["reason"]) for r in h.validate_records(text).collect()}
+        counts = dict((r["file_name"], r["record_count"]) for r in h.record_counts(text).collect())
+    finally:
+        spark.conf.unset(size)
+    starts, quotes = [], 0
+    for n, line in enumerate(lines, 1):
+        if quotes % 2 == 0:
+            starts.append(n)
+        quotes += line.count('"')
+    assert counts["*"] == len(starts) - 1
+    assert {f for f in found if f[0] < stray_end - 31} == {b for b in bad if b[0] < stray_end - 31}
+    assert {f[0] for f in found if f[0] >= stray_end - 31} == {n for n in starts if n >= stray_end - 31}
+
+
+@pytest.mark.parametrize("row", [
+    '"A","F","M","12d","L","1.0","free","X","1","S","2"', '"A","F","M"," 1","L","1.0","free","X","1","S","2"',
+    '"A","F","M","1","L","1.0","free","X","99999999999","S","2"', '"A","F","M","1"'])
+def test_typed_extract_rejects_bad_records(spark, tmp_path, row):
+    from quaystone.sinks.csv_files import read_quoted_csv_typed
+    _write(str(tmp_path), "extract/part.csv", [",".join(schemas.EVENT_EXTRACT_COLUMNS), row])
+    with pytest.raises(Exception):
+        read_quoted_csv_typed(spark, str(tmp_path / "extract"), schemas.EVENT_EXTRACT_TYPED).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, normalized
 from quaystone import schemas
-from quaystone.plans import lakehouse, reports
+from quaystone.plans import lakehouse, reports, star_health
 from quaystone.session import work_dir
 from quaystone.sinks import zones
 
@@ -20,6 +20,8 @@ CASES = [
     (lakehouse.customer_latest_version, lakehouse.CUSTOMER_LATEST_VERSION_SQL),
     (lakehouse.consent_audit, lakehouse.CONSENT_AUDIT_SQL),
     (lakehouse.lakehouse_zones_build, lakehouse.LAKEHOUSE_ZONE_COUNTS_SQL),
+    (lakehouse.consent_withdrawal_purge, lakehouse.CONSENT_WITHDRAWAL_PURGE_SQL),
+    (star_health.star_join_health, star_health.STAR_JOIN_HEALTH_SQL),
     (lakehouse.json_zone_write_read_back, lakehouse.CUSTOMER_TRUSTED_SQL),
     (reports.plays_per_hour, reports.PLAYS_PER_HOUR_SQL),
     (reports.top_songs_by_plays, reports.TOP_SONGS_BY_PLAYS_SQL),
