@@ -95,7 +95,7 @@ def sharing_groups(customers: DataFrame) -> DataFrame:
 
 def transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of songs over the session song-to-next-song graph."""
-    plays = distinct_plays(events).where(
+    plays = distinct_plays(events, "sessionId", "itemInSession", "ts", "artist", "song").where(
         F.col("sessionId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     node = F.struct("artist", "song")
     steps = with_successor(plays, "sessionId", "itemInSession", ["ts", "artist", "song"], node, "dst")

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from quaystone.functions import epoch_millis_to_date
 from quaystone.functions.time import epoch_millis_floor_to_timestamp, week_start
 from quaystone.functions.text import round_to_whole_decimal
-from quaystone.operators.dedup import distinct_events, distinct_plays, song_plays
+from quaystone.operators.dedup import distinct_events, distinct_plays, event_hashes, song_plays
 from quaystone.operators.joins import broadcast_if_small
 from quaystone.schemas import LISTEN_EVENT_COLUMNS
 from quaystone.sources.tables import listen_events, song_catalog
@@ -30,7 +30,7 @@ def listener(col: str = "userId"):
 
 def plays_by_hour(events: DataFrame) -> DataFrame:
     """Plays and distinct listeners per UTC hour."""
-    plays = distinct_plays(events)
+    plays = distinct_plays(events, "ts", "userId")
     hour = epoch_millis_floor_to_timestamp("ts", 3_600_000)
     return plays.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct(listener()).alias("listeners"))
@@ -40,7 +40,7 @@ def top_songs(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most played (artist, song) pairs, ranked by plays, then artist,
     then song. Counting combines on the map side; only the top ``n`` reach
     the final ordering (a bounded top-k, not a global sort)."""
-    counts = distinct_plays(events).groupBy("artist", "song").agg(
+    counts = distinct_plays(events, "artist", "song").groupBy("artist", "song").agg(
         F.count(F.lit(1)).alias("plays"))
     top = counts.orderBy(F.desc("plays"), F.asc("artist"), F.asc("song")).limit(n)
     order = Window.orderBy(F.desc("plays"), F.asc("artist"), F.asc("song"))
@@ -50,7 +50,7 @@ def top_songs(events: DataFrame, n: int = 10) -> DataFrame:
 
 def level_mix_by_day(events: DataFrame) -> DataFrame:
     """Plays and listeners per UTC date and level."""
-    plays = distinct_plays(events)
+    plays = distinct_plays(events, "ts", "userId", "level")
     return plays.groupBy(epoch_millis_to_date("ts").alias("play_date"), "level").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct(listener()).alias("listeners"))
 
@@ -58,7 +58,8 @@ def level_mix_by_day(events: DataFrame) -> DataFrame:
 def sessions(events: DataFrame) -> DataFrame:
     """Per (sessionId, userId): first and last ts, events, plays and seconds
     listened (null when the session has no play)."""
-    ev = distinct_events(events.where(F.col("sessionId").isNotNull()))
+    ev = distinct_events(events.where(F.col("sessionId").isNotNull()),
+                         "sessionId", "userId", "ts", "page", "length")
     is_play = F.col("page") == "NextSong"
     return ev.groupBy("sessionId", "userId").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -68,7 +69,7 @@ def sessions(events: DataFrame) -> DataFrame:
 
 def level_history(events: DataFrame) -> DataFrame:
     """Per (userId, level): first and last ts and distinct events."""
-    ev = distinct_events(events.where(listener().isNotNull()))
+    ev = distinct_events(events.where(listener().isNotNull()), "userId", "level", "ts")
     return ev.groupBy("userId", "level").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"))
@@ -84,7 +85,7 @@ def churn(events: DataFrame) -> DataFrame:
                           & (cancels["ts"] == first["churn_ts"]), "left_semi")
              .groupBy("userId").agg(F.max("level").alias("last_level")))
     churned = first.join(level, "userId")
-    plays = distinct_plays(named).select("userId", "ts")
+    plays = distinct_plays(named, "userId", "ts")
     before = (plays.join(churned.select("userId", "churn_ts"), "userId")
               .where(F.col("ts") < F.col("churn_ts"))
               .groupBy("userId").agg(F.count(F.lit(1)).alias("plays_before")))
@@ -96,7 +97,7 @@ def churn(events: DataFrame) -> DataFrame:
 
 def active_users_by_day(events: DataFrame) -> DataFrame:
     """Per UTC date: distinct listeners, distinct sessions and distinct events."""
-    ev = distinct_events(events)
+    ev = distinct_events(events, "ts", "userId", "sessionId")
     return ev.groupBy(epoch_millis_to_date("ts").alias("activity_date")).agg(
         F.countDistinct(listener()).alias("active_users"),
         F.countDistinct("sessionId").alias("sessions"),
@@ -169,8 +170,10 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 def duplicate_counts(events: DataFrame) -> DataFrame:
     """Total rows, distinct events, repeats within a file and re-sent copies
     across files, from one grouping per (event, file) and one per event."""
-    pairs = events.groupBy(*LISTEN_EVENT_COLUMNS, "log_file").agg(F.count(F.lit(1)).alias("n"))
-    per_event = pairs.groupBy(*LISTEN_EVENT_COLUMNS).agg(
+    hashed = events.select(*event_hashes(), "log_file")
+    event = hashed.columns[:-1]
+    pairs = hashed.groupBy(*event, "log_file").agg(F.count(F.lit(1)).alias("n"))
+    per_event = pairs.groupBy(*event).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
     totals = per_event.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
@@ -187,7 +190,7 @@ def plays_per_catalog_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
     artist whose catalog row has its artist name and title. Plays are first
     counted per (artist, song, user), so the join sees one row per listener
     of a song however often it was played."""
-    per_user = (distinct_plays(events).groupBy("artist", "song", "userId")
+    per_user = (distinct_plays(events, "artist", "song", "userId").groupBy("artist", "song", "userId")
                 .agg(F.count(F.lit(1)).alias("n")))
     cat = broadcast_if_small(songs.select("artist_id", F.col("artist_name").alias("_name"),
                                           F.col("title").alias("_title")).distinct())
@@ -238,7 +241,8 @@ def session_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99),
     length (seconds from first to last event) and of plays per session, from
     one grouped pass over the sessions (quantile summaries of bounded size
     per level). A session's level is 'paid' if any of its events is paid."""
-    per_session = (distinct_events(events.where(F.col("sessionId").isNotNull()))
+    per_session = (distinct_events(events.where(F.col("sessionId").isNotNull()),
+                                   "sessionId", "userId", "ts", "page", "level")
                    .groupBy("sessionId", "userId").agg(
                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                        F.count_if(F.col("page") == "NextSong").alias("plays"),

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from quaystone import schemas
 from quaystone.functions.text import cast_text_to_number
+from quaystone.operators.dedup import distinct_events
 from quaystone.operators.graph import weighted_pagerank
 from quaystone.operators.joins import broadcast_if_small
 from quaystone.plans import analytics, lakehouse, reports, warehouse
@@ -101,3 +102,12 @@ def test_plays_exactly_thirty_minutes_apart_share_a_session(spark):
         "*", F.lit("NextSong").alias("page"), F.timestamp_millis("ts").alias("event_time"))
     got = listening_sessions_stream(plays).groupBy("userId").count().collect()
     assert {r["userId"]: r["count"] for r in got} == {"a": 1, "b": 2}
+
+
+def test_events_that_differ_in_a_null_are_distinct(spark):
+    blank = {f.name: None for f in schemas.LISTEN_EVENT}
+    rows = [blank | {"artist": "a"}, blank | {"song": "a"}, blank | {"song": "a"}, blank | {"song": "a", "artist": ""},
+            blank, blank]
+    events = spark.createDataFrame([tuple(r.values()) for r in rows], schemas.LISTEN_EVENT)
+    assert distinct_events(events, "userId").count() == 4
+    assert distinct_events(events, "artist", "song").count() == 4
