@@ -383,7 +383,7 @@ FROM ({MACHINE_LEARNING_CURATED_SQL})"""
 
 CONSENT_WITHDRAWAL_PURGE_SQL = f"""
 WITH latest AS (SELECT email, max(lastUpdateDate) AS at FROM device_customers GROUP BY email),
-remaining_customers AS (
+remaining_customers AS MATERIALIZED (
   SELECT * FROM device_customers c WHERE c.email IS NULL OR c.email NOT IN (
     SELECT d.email FROM device_customers d JOIN latest l ON d.email = l.email
     GROUP BY d.email HAVING bool_or(coalesce(d.shareWithResearchAsOfDate, 0) <> 0)
