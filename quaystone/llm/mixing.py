@@ -3,11 +3,13 @@
 Sources share the corpus size by weight; none may take more than
 ``max_repeats`` times its own size, and what it leaves is shared by the others.
 
-The documents are dealt into shards by a seeded hash. In each shard the words
-of a source form a tape in seeded order. The shard's blocks of equal size go to
-the sources with the highest quotients ``share / (2k + 1)``, which gives each
-source a whole number of blocks, read from the tape from a seeded start and
-around as often as needed. Every shard is small, so no task holds a source.
+The words of the mix go to the sources with the highest quotients
+``target / (2k + 1)``, which gives each source a whole number of words. The
+documents are dealt into shards by a seeded hash. A source's shards that hold
+few of its words are joined into one run, and its words are dealt to its runs by
+rounding their running total, so they add up however small its shards are. The
+words of a run form a tape in seeded order, which is read from a seeded block
+and around as often as needed. Every run is small, so no task holds a source.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_WORDS = 500_000
+RUNS_PER_SHARD = 10  # a run is filled up to this part of a shard
 
 
 def word_count(text: Column) -> Column:
@@ -95,22 +98,35 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shards = int(total // shard_words) + 1
     dealt = sizes.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
-    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of")
-    cells = dealt.groupBy("shard", "source").agg(F.sum("size").alias("tape"))
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    cells = (cells.join(targets, F.col("source").eqNullSafe(F.col("of")))
-             .select("shard", "source", "tape", "source_size", "target",
-                     (F.col("tape") * ratio).alias("share")))
-    start = F.pmod(F.xxhash64("shard", "source", F.lit(seed)),
+    # Sources at their limit take it exactly, so they are apart from the others.
+    limit = F.col("source_size") * max_repeats
+    targets = source_targets(sizes, weights, max_repeats).select(
+        (F.col("target") < limit).cast("int").alias("shard"), "source", "source_size", "target",
+        F.col("target").alias("share"))
+    quotas = block_quotas(targets, 1).select(
+        F.col("source").alias("of"), "source_size", "target", F.least("blocks", limit).alias("quota"))
+    in_order = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    one_run = Window.partitionBy("source", "run")
+    runs = (dealt.groupBy("shard", "source").agg(F.sum("size").alias("held"))
+            .withColumn("before", F.coalesce(F.sum("held").over(in_order), F.lit(0)))
+            .withColumn("run", F.floor(F.col("before") * RUNS_PER_SHARD / shard_words))
+            .withColumn("tape", F.sum("held").over(one_run))
+            .withColumn("before", F.min("before").over(one_run)))
+
+    def quota_of_first(words: Column) -> Column:
+        return F.when(F.col("source_size") > 0, F.floor(
+            F.col("quota").cast("double") * words / F.col("source_size") + 0.5)).otherwise(F.lit(0))
+
+    start = F.pmod(F.xxhash64("run", "source", F.lit(seed)),
                    F.greatest(F.ceil(F.col("tape") / block_words), F.lit(1))) * block_words
-    quotas = block_quotas(cells, block_words).select(
-        F.col("shard").alias("in_shard"), F.col("source").alias("of"), "tape", "source_size", "target",
-        F.least(F.col("blocks") * block_words, F.col("tape") * max_repeats).alias("words"),
-        start.alias("start"))
-    tape = Window.partitionBy("shard", "source").orderBy("draw", "doc_id", "size")
-    placed = dealt.withColumn("end", F.sum("size").over(tape.rowsBetween(Window.unboundedPreceding, 0)))
-    # Whole laps take every document; the rest is one run, which may pass the tape's end.
-    return (placed.join(quotas, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("of")))
+    runs = (runs.join(quotas, F.col("source").eqNullSafe(F.col("of")))
+            .select(F.col("shard").alias("in_shard"), "of", "run", "tape", "source_size", "target",
+                    (quota_of_first(F.col("before") + F.col("tape")) - quota_of_first(F.col("before"))).alias("words"),
+                    start.alias("start")))
+    tape = Window.partitionBy("source", "run").orderBy("draw", "doc_id", "size")
+    return (dealt.join(runs, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("end", F.sum("size").over(tape.rowsBetween(Window.unboundedPreceding, 0)))
+            # Whole laps take every document; the rest is one stretch, which may pass the tape's end.
             .withColumn("laps", F.when(F.col("tape") > 0, F.expr("words div tape")).otherwise(F.lit(0)))
             .withColumn("rest", F.when(F.col("tape") > 0, F.expr("words % tape")).otherwise(F.lit(0)))
             .withColumn("parts", F.expr("""filter(transform(array(0L, tape), lap -> struct(

@@ -72,6 +72,16 @@ def test_mix_meets_targets(spark):
         assert taken[source] == pytest.approx(words, rel=0.01)
 
 
+@pytest.mark.parametrize("length", [10, 30, 50])
+def test_mix_keeps_small_sources_of_short_texts(spark, length):
+    rows = [(i, " ".join(["w"] * 500), "a") for i in range(400)]
+    rows += [(1000 + i, " ".join(["w"] * length), "b") for i in range(40)] + [(2000, "one two", "c")]
+    taken = Counter()
+    for r in mixing.plan_mix(frame(spark, rows), shard_words=2_000).collect():
+        taken[r["source"]] += r["taken"]
+    assert taken == {"a": 200_000 - 2 * 40 * length - 4, "b": 3 * 40 * length, "c": 6}
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     rng = random.Random(3)
     shares = {str(s): rng.choice([0, 5, 70, 640, 9000]) * rng.random() for s in range(12)}
