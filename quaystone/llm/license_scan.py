@@ -1,14 +1,17 @@
 """License notices in texts, by phrases and by an exact set-similarity join.
 
 A phrase is found where its words stand in a row. Notices that are worded a
-little differently are found by containment: a line matches a template if it
-has at least ``CONTAINMENT`` of the template's distinct words.
-
-The join compares few lines with few templates, and misses none. All words of
-templates are ordered by how many lines of the corpus have them, rarest first.
-A line that matches a template of n words in at least m must have one of its
-n - m + 1 rarest words (prefix), must have m template words at all (length), and
-from the first common word on, both must have enough words left (position).
+little differently are found by containment: a text matches a template if some
+run of its words, twice as long as the template, has at least ``CONTAINMENT`` of
+the template's distinct words. Line breaks do not matter, since notices are
+wrapped in many ways.
+
+The join compares few windows of texts with few templates, and misses none. All
+words of templates are ordered by how many windows of the corpus have them,
+rarest first. A window that matches a template of n words in at least m must
+have one of its n - m + 1 rarest words (prefix), must have m template words at
+all (length), and from the first common word on, both must have enough words
+left (position). The runs inside a window are only compared after that.
 """
 
 from __future__ import annotations
@@ -45,37 +48,53 @@ def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
 
-def _lines(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each line that has words of the vocabulary: ``doc_id`` and these ``words``,
-    each once."""
-    line = docs.select("doc_id", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    words = F.regexp_extract_all("line", F.lit(WORD), F.lit(0))
-    return line.select("doc_id", F.array_intersect(_strings(vocabulary), words).alias("words")).where(F.size("words") > 0)
+def _windows(docs: DataFrame, vocabulary: list[str], step: int, least: int) -> DataFrame:
+    """Windows of ``2 * step`` words of each text, one every ``step`` words, so that
+    any ``step`` words in a row stand in one: ``doc_id`` and ``window``, where words
+    outside the vocabulary are null. Windows with fewer than ``least`` distinct
+    words of the vocabulary are left out."""
+    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)),
+                        lambda w: F.when(w.isin(vocabulary), w))
+
+    def cut(words: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(words) / step).cast("int") - 2, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(words, i * step + 1, 2 * step))
+
+    # Inside a transform of one element, the words are taken from the text once.
+    windows = docs.select("doc_id", F.explode(F.transform(F.array(words), cut)[0]).alias("window"))
+    return windows.where(F.size(F.array_intersect(_strings(vocabulary), F.col("window"))) >= least)
 
 
 def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     threshold: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, label, containment`` of every line of ``docs(doc_id, text)``
-    that has at least ``threshold`` of the words of a template (label, text)."""
+    """``doc_id, label, containment`` of the windows of ``docs(doc_id, text)`` with
+    a run of words that has at least ``threshold`` of the words of a template
+    (label, text); the run is twice as long as the template."""
     known = sorted({w for _, text in templates for w in text.split()})
-    lines = stored(_lines(docs, known), "template-words")
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").count()
-    lines_with = {r["word"]: r["count"] for r in counts.collect()}  # at most one row for each template word
-    order = sorted(known, key=lambda w: (lines_with.get(w, 0), w))
+    least = {text: math.ceil(threshold * len(set(text.split())) - 1e-9) for _, text in templates}
+    windows = stored(_windows(docs, known, 2 * max(len(text.split()) for text in least), min(least.values())),
+                     "template-words")
+    counts = (windows.select(F.explode(F.array_intersect(_strings(known), F.col("window"))).alias("word"))
+              .groupBy("word").count())
+    windows_with = {r["word"]: r["count"] for r in counts.collect()}  # at most one row for each template word
+    order = sorted(known, key=lambda w: (windows_with.get(w, 0), w))
     prefixes = []
     for label, text in templates:
         words = sorted(set(text.split()), key=order.index)
-        least = math.ceil(threshold * len(words) - 1e-9)
-        prefixes += [(label, words, least, i, w) for i, w in enumerate(words[:len(words) - least + 1])]
+        prefixes += [(label, words, 2 * len(text.split()), least[text], i, w)
+                     for i, w in enumerate(words[:len(words) - least[text] + 1])]
     prefix = docs.sparkSession.createDataFrame(
-        prefixes, "label string, template array<string>, least int, place int, word string")
-    lines = (lines.where(F.size("words") >= min(p[2] for p in prefixes))
-             .select("doc_id", F.array_intersect(_strings(order), F.col("words")).alias("words")))
-    found = (lines.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+        prefixes, "label string, template array<string>, length int, least int, place int, word string")
+    likely = windows.where(F.arrays_overlap("window", _strings(sorted({p[-1] for p in prefixes}))))
+    found = (likely.withColumn("words", F.array_intersect(_strings(order), F.col("window")))
+             .select("doc_id", "window", "words", F.posexplode("words").alias("at", "word"))
              .join(F.broadcast(prefix), "word")
              .where(F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("least"))
-             .withColumn("common", F.size(F.array_intersect("words", "template"))))
-    return found.where("common >= least").select(
+             .where(F.size(F.array_intersect("words", "template")) >= F.col("least")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("window") - F.col("length") + 1, F.lit(1)))
+    common = F.transform(starts, lambda i: F.size(F.array_intersect(
+        F.col("template"), F.slice("window", i, F.col("length")))))
+    return found.withColumn("common", F.array_max(common)).where("common >= least").select(
         "doc_id", "label", (F.col("common") / F.size("template")).alias("containment"))
 
 
@@ -100,7 +119,7 @@ def phrase_places(text: Column, phrases: dict[str, str] = PHRASES) -> Column:
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: ``n_words``, ``places`` of phrases,
-    ``notices`` (labels of similar lines) and ``containment``, the best of them.
+    ``notices`` (labels of similar passages) and ``containment``, the best of them.
     A null text has no words. Rows that share an id share their notices."""
     notices = similar_notices(docs).groupBy(F.col("doc_id").alias("noticed")).agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("containment"))
@@ -116,7 +135,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices of each document: places of the base phrases with their
     labels, the labels found in all, and a score, 1 for a phrase and otherwise
-    the share of a template's words that a line has."""
+    the share of a template's words that a passage has."""
     found = scan_licenses(documents(spark, data_dir).select("doc_id", "text"))
     base = F.array_sort(F.array_distinct("places.label"))
     return found.select(

@@ -126,6 +126,17 @@ def test_license_phrases_and_notices(spark):
         assert (set(got[i]["notices"]), got[i]["containment"]) == (labels, pytest.approx(best))
 
 
+def test_notices_are_found_across_line_breaks_and_not_in_scattered_words(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that")
+    far = " ".join(w + " x y z" for w in "all rights reserved".split())
+    texts = {1: bsd, 2: far, 3: "All\nrights\n\nreserved"}
+    texts |= {10 + n: "x " * n + bsd + " y" * 90 for n in range(0, 80, 7)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["notices"], r["containment"]) for r in license_scan.scan_licenses(rows).collect()}
+    assert got == {i: ([], 0.0) if i == 2 else (["all-rights-reserved" if i == 3 else "bsd"], 1.0) for i in texts}
+
+
 def test_pieces_match_greedy_search(docs, made):
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"abc", b"abcd", b"bcd", b"cda", b" abca", b"dd", "é".encode()]
     known = set(pieces)
