@@ -3,8 +3,8 @@
 A phrase is found where its words stand in a row. Notices that are worded a
 little differently are found by containment: a text matches a template if some
 run of its words, twice as long as the template, has at least ``CONTAINMENT`` of
-the template's distinct words. Line breaks do not matter, since notices are
-wrapped in many ways.
+the template's distinct words, among them those that name its license. Line
+breaks do not matter, since notices are wrapped in many ways.
 
 The join compares few windows of texts with few templates, and misses none. All
 words of templates are ordered by how many windows of the corpus have them,
@@ -43,6 +43,9 @@ TEMPLATES = [
     ("all-rights-reserved", "all rights reserved"),
 ]
 
+# Words that tell one license from another where notices are worded alike.
+NAMES = {"mit", "apache", "general", "mozilla", "cc", "creative"}
+
 
 def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
@@ -69,7 +72,7 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                     threshold: float = CONTAINMENT) -> DataFrame:
     """``doc_id, label, containment`` of the windows of ``docs(doc_id, text)`` with
     a run of words that has at least ``threshold`` of the words of a template
-    (label, text); the run is twice as long as the template."""
+    (label, text) and all its ``NAMES``; the run is twice as long as the template."""
     known = sorted({w for _, text in templates for w in text.split()})
     least = {text: math.ceil(threshold * len(set(text.split())) - 1e-9) for _, text in templates}
     windows = stored(_windows(docs, known, 2 * max(len(text.split()) for text in least), min(least.values())),
@@ -81,10 +84,11 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     prefixes = []
     for label, text in templates:
         words = sorted(set(text.split()), key=order.index)
-        prefixes += [(label, words, 2 * len(text.split()), least[text], i, w)
+        names = [w for w in words if w in NAMES]
+        prefixes += [(label, words, names, 2 * len(text.split()), least[text], i, w)
                      for i, w in enumerate(words[:len(words) - least[text] + 1])]
     prefix = docs.sparkSession.createDataFrame(
-        prefixes, "label string, template array<string>, length int, least int, place int, word string")
+        prefixes, "label string, template array<string>, names array<string>, length int, least int, place int, word string")
     likely = windows.where(F.arrays_overlap("window", _strings(sorted({p[-1] for p in prefixes}))))
     found = (likely.withColumn("words", F.array_intersect(_strings(order), F.col("window")))
              .select("doc_id", "window", "words", F.posexplode("words").alias("at", "word"))
@@ -92,9 +96,10 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
              .where(F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("least"))
              .where(F.size(F.array_intersect("words", "template")) >= F.col("least")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("window") - F.col("length") + 1, F.lit(1)))
-    common = F.transform(starts, lambda i: F.size(F.array_intersect(
-        F.col("template"), F.slice("window", i, F.col("length")))))
-    return found.withColumn("common", F.array_max(common)).where("common >= least").select(
+    common = F.transform(starts, lambda i: F.array_intersect(
+        F.col("template"), F.slice("window", i, F.col("length"))))
+    named = F.filter(common, lambda words: F.size(F.array_except("names", words)) == 0)
+    return found.withColumn("common", F.array_max(F.transform(named, F.size))).where("common >= least").select(
         "doc_id", "label", (F.col("common") / F.size("template")).alias("containment"))
 
 

@@ -137,6 +137,18 @@ def test_notices_are_found_across_line_breaks_and_not_in_scattered_words(spark):
     assert got == {i: ([], 0.0) if i == 2 else (["all-rights-reserved" if i == 3 else "bsd"], 1.0) for i in texts}
 
 
+def test_notices_need_the_name_of_their_license(spark):
+    texts = {
+        "Released under the BSD license": [], "Released under the Apache License, Version 2.0.": ["apache"],
+        "Released under an MIT license": ["mit"], "Licensed under the Mozilla License, version 2.0": [],
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+        "Source code form is subject to the terms of the Eclipse Public License": [],
+        "Licensed under CC BY-NC 4.0.": ["creative-commons"]}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["notices"] for r in license_scan.scan_licenses(rows).collect()}
+    assert {text: got[i] for i, text in enumerate(texts)} == texts
+
+
 def test_pieces_match_greedy_search(docs, made):
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"abc", b"abcd", b"bcd", b"cda", b" abca", b"dd", "é".encode()]
     known = set(pieces)
