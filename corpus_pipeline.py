@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystone.llm.decontaminate import drop_contaminated
+from quaystone.llm.decontaminate import CHANCE_SHARE, drop_contaminated
 from quaystone.llm.exact_dedup import drop_exact_copies
 from quaystone.llm.mixing import mixed_documents
 from quaystone.llm.simhash import drop_near_copies
@@ -34,8 +34,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat passages of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that repeat passages of the benchmark, or largely consist of its short items."""
+    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), chance_share=CHANCE_SHARE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

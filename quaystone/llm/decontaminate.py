@@ -21,6 +21,8 @@ from quaystone.llm.tables import documents, stored
 from quaystone.sources.tables import read_table
 
 WINDOW_WORDS = 10
+# Share of a document's words up to which short benchmark items may be chance, as common words are.
+CHANCE_SHARE = 0.2
 # UTF-8 bytes of benchmark text in one broadcast set.
 MAX_SET_BYTES = 64_000_000
 
@@ -130,10 +132,15 @@ def hit_words(found: Column) -> Column:
                        lambda n, s: n + s["last"] - s["first"] + 1)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that repeat any benchmark window."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                      chance_share: float = 0.0) -> DataFrame:
+    """``docs`` without the documents that have ``window`` words in a row from the
+    benchmark, or more than ``chance_share`` of their words in hits of any length.
+    With a share of 0, any hit drops a document, also that of a one-word item."""
+    found = F.col("found")
+    whole = F.exists(found["spans"], lambda s: s["last"] - s["first"] + 1 >= window)
     return (benchmark_hits(docs, benchmark, window)
-            .where(F.size("found.spans") == 0).select("row.*"))
+            .where(~whole & (hit_words(found) <= found["n_words"] * chance_share)).select("row.*"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

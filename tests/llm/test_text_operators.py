@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import SCHEMA, ascii_words, frame, word_list
 
+import corpus_pipeline
 from quaystone.llm import decontaminate, license_scan, mixing, token_counts, toxicity
 
 
@@ -45,6 +46,16 @@ def test_benchmark_hits(docs, made, benchmark, set_bytes):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
 
 
+def test_short_benchmark_items_drop_no_long_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "the"), (2, "who wrote it"), (3, passage)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    texts = ["the" + " word" * 20, "Who wrote it?", passage + " word" * 100, "word " * 40 + "who wrote it", None, ""]
+    docs = frame(spark, [(i, t, None) for i, t in enumerate(texts)])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(0, 300)), rng.choice(["a"] * 8 + ["b", "c", "é", None])) for i in range(900)]
