@@ -217,6 +217,18 @@ def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             .select(F.col("key")[0].alias("lang"), F.expr("slice(key, 2, size(key))").alias("words"), "times"))
 
 
+def _top(scored: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` rows of each language. Counts of rows by the size of their
+    score show which cannot be among them, so no task sorts a whole language."""
+    scored = stored(scored.withColumn("size", F.floor(8 * F.log2(F.col("score") + 1))), "scored-phrases")
+    above = F.sum("rows").over(Window.partitionBy("lang").orderBy(F.desc("size")))
+    reached = (scored.groupBy("lang", "size").agg(F.count("*").alias("rows"))
+               .withColumn("above", above - F.col("rows")).where(F.col("above") < top).select("lang", "size"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return (scored.join(reached, ["lang", "size"], "left_semi")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
+
+
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
     """The phrases of two to five words that stick together most in each language:
     ``lang, rank, phrase, a, l, r, n, score``.
@@ -249,10 +261,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     score = F.expr(f"({exact('a')} * {exact('n')} * 1000BD) div ({exact('l')} * {exact('r')})")
     lowest = (cuts.join(totals, "lang").withColumn("score", score)
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    return _top(lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"), top).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
