@@ -8,16 +8,17 @@ their number is its count, and parts with fewer pointers than a phrase needs are
 abandoned. A phrase at either end of a task's range may go on in the next task,
 so it is never abandoned, and the counts of its parts are added up.
 
-Before the shuffle, counts of hashed words and word pairs show which cannot be
-frequent. Suffixes end there, and equal suffixes of a task are sent once, with
-their number. That table has at most ``MAX_BUCKETS`` buckets; with over about 20 GB
+Before the shuffle, counts of hashed word pairs and triples show which cannot be
+frequent. Suffixes end there, and equal suffixes of a task are sent once, with their
+number. Such a table has at most ``MAX_BUCKETS`` buckets; with over about 20 GB
 of text it sorts out ever less, more is shuffled, and results stay the same.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -66,15 +67,17 @@ class Words:
         self.joined = np.append(piece[1:] == piece[:-1], False)[:len(starts)]
         langs = langs.cast(pa.large_string()).dictionary_encode()
         self.langs = langs.dictionary
-        self.lang = np.repeat(langs.indices.to_numpy(), np.diff(np.searchsorted(starts, ends - ends[0])))
+        self.lang = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(np.searchsorted(starts, ends - ends[0])))
 
-    def buckets(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bucket of each word in its language, and that of its pair with the next word."""
+    @cached_property
+    def groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the two and of the three words from each word on, in its language."""
         words, langs = (pd.util.hash_array(np.array(d.to_pylist(), object), categorize=False)
                         for d in (self.dictionary, self.langs))
         one = words[self.code] ^ (langs[self.lang] * np.uint64(0x9E3779B97F4A7C15))
-        two = one * np.uint64(0xC2B2AE3D27D4EB4F) + np.append(one[1:], one[:1])
-        return tuple((x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits) for x in (one, two))
+        two = one * np.uint64(0xC2B2AE3D27D4EB4F) + np.roll(one, -1)
+        three = two * np.uint64(0xC2B2AE3D27D4EB4F) + np.roll(one, -2)
+        return two * np.uint64(0xD6E8FEB86659FD93), three * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -92,12 +95,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             first = last
 
 
-def _rare_filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """One bit for each bucket: whether its words and pairs together occur ``least`` times."""
+def _often(texts: DataFrame, least: int, bits: int, chosen: Callable[[Words], np.ndarray]) -> np.ndarray:
+    """One bit for each bucket of hashes (their first ``bits``): whether ``chosen`` gives
+    its hashes ``least`` times over all texts."""
     def count(batches):
         for words in _slices(batches):
-            one, two = words.buckets(bits)
-            found, times = np.unique(np.concatenate([one, two[words.joined]]), return_counts=True)
+            found, times = np.unique(chosen(words) >> np.uint64(64 - bits), return_counts=True)
             low, times = (found & np.uint64(0xFFFF)).astype(np.uint16), np.minimum(times, least).astype(np.uint32)
             part, first = np.unique(found >> np.uint64(16), return_index=True)
             ends = np.append(first[1:], len(found))
@@ -118,19 +121,20 @@ def _rare_filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
     table = np.zeros((2 ** (bits - 16), 2 ** 13), np.uint8)
     parts = (texts.mapInArrow(count, "part long, low binary, times binary").repartition("part")
              .mapInArrow(add, "part long, often binary"))
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         table[row["part"]] = np.frombuffer(row["often"], np.uint8)
     return table.reshape(-1)
 
 
-def _often(table: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+def _found(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bucket = hashes >> np.uint64(64 - 3 - (len(table) - 1).bit_length())
     return (table[bucket >> np.uint64(3)] >> (7 - (bucket & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
-def _distinct_suffixes(words: Words, often: np.ndarray, follows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``key`` (language, then words) and ``times`` of each distinct suffix. A suffix
-    ends before a pair that is not in ``follows``; a word that is not ``often``
-    leaves the language alone."""
+def _distinct_suffixes(words: Words, pair: np.ndarray, triple: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``key`` (language, then words) and ``times`` of each distinct suffix. ``pair`` and
+    ``triple`` tell whether the two and three words from a word on may be frequent;
+    a suffix ends where they may not."""
     names = pa.concat_arrays([words.dictionary, words.langs])
     size = len(names)
 
@@ -141,15 +145,16 @@ def _distinct_suffixes(words: Words, often: np.ndarray, follows: np.ndarray) ->
                                                                 .cast(pa.string())),
                                 "times": pa.array(times.astype(np.int64))})
 
-    lang = words.lang + len(words.dictionary)
-    paths, node, at = np.arange(size)[:, None], lang, np.arange(len(lang))
-    goes_on = often
-    for depth in range(LONGEST + 1):
+    at = np.arange(len(words.code))
+    node, paths = (words.lang + len(words.dictionary)) * size + words.code, None
+    for depth in range(1, LONGEST + 1):
+        found, node = np.unique(node, return_inverse=True)
+        before = (found // size)[:, None] if paths is None else paths[found // size]
+        paths = np.hstack([before, (found % size)[:, None]])
+        goes_on = (pair[at] if depth == 1 else triple[at + depth - 2]) & (depth < LONGEST)
         yield batch(paths, np.bincount(node[~goes_on], minlength=len(paths)))
         at, node = at[goes_on], node[goes_on]
-        found, node = np.unique(node * size + words.code[at + depth], return_inverse=True)
-        paths = np.hstack([paths[found // size], (found % size)[:, None]])
-        goes_on = follows[at + depth] if depth + 1 < LONGEST else np.zeros(len(at), bool)
+        node = node * size + words.code[at + depth]
 
 
 def sorted_counts(keys: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -182,12 +187,23 @@ def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     ``texts`` has ``lang`` and ``text`` without nulls; each text ends with a line break."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(16, min(int(size) // 32, MAX_BUCKETS).bit_length())
-    table = texts.sparkSession.sparkContext.broadcast(_rare_filter(texts, least, bits))
+    share = texts.sparkSession.sparkContext.broadcast
+
+    def pair(words):
+        return words.joined & _found(pairs.value, words.groups[0])
+
+    def triples_of_pairs(words):
+        two = pair(words)
+        return words.groups[1][two & np.roll(two, -1)]
 
     def suffixes(batches):
         for words in _slices(batches):
-            one, two = words.buckets(bits)
-            yield from _distinct_suffixes(words, _often(table.value, one), words.joined & _often(table.value, two))
+            two = pair(words)
+            yield from _distinct_suffixes(
+                words, two, two & np.roll(two, -1) & _found(triples.value, words.groups[1]))
+
+    pairs = share(_often(texts, least, bits, lambda words: words.groups[0][words.joined]))
+    triples = share(_often(texts, least, bits, triples_of_pairs))
 
     def sort(batches):
         rows = pa.Table.from_batches(batches, schema=pa.schema(

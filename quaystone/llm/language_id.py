@@ -89,8 +89,9 @@ class LanguageModel:
 def _log_frequencies(rows: DataFrame, langs: list[str], totals: np.ndarray) -> dict[str, np.ndarray]:
     """Smoothed log frequency of each kept gram in every language."""
     counts, place = {}, {lang: k for k, lang in enumerate(langs)}
-    for row in rows.toLocalIterator():
-        counts.setdefault(row["gram"], np.zeros(len(langs), np.float32))[place[row["lang"]]] = row["times"]
+    for batch in rows.select("gram", "lang", "times").toArrow().to_batches(10_000):
+        for gram, lang, times in zip(*(column.to_pylist() for column in batch.columns)):
+            counts.setdefault(gram, np.zeros(len(langs), np.float32))[place[lang]] = times
     return {gram: np.log((n + 0.5) / (totals + 1)).astype(np.float32) for gram, n in counts.items()}
 
 

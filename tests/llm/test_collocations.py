@@ -58,6 +58,8 @@ def made():
         chosen = rng.choices(words, weights, k=rng.randint(0, 60))
         texts.append("".join(w + rng.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\xa0"]) for w in chosen))
     texts += ["new york city hall steps are wide"] * 25 + ["a a a a a a a"] * 4
+    # So many words that products of their numbers leave 32 bits.
+    texts.append(" ".join(f"u{i} the of" for i in range(70_000)))
     texts += [None, "", " .. ", "the", " ".join(rng.choices(words, weights, k=20_000))]
     return [(i, t, rng.choice(["en", "en", "en", "é", None])) for i, t in enumerate(texts)]
 
