@@ -5,7 +5,6 @@ from quaystone.functions.keys import hash_surrogate_key, identity_surrogate_key
 from quaystone.functions.text import (
     cast_text_to_number,
     full_name,
-    guard_max_bytes,
     round_to_whole_decimal,
     truncate_utf8_bytes,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "epoch_millis_to_date",
     "epoch_millis_to_timestamp",
     "full_name",
-    "guard_max_bytes",
     "hash_surrogate_key",
     "identity_surrogate_key",
     "round_to_whole_decimal",

@@ -55,16 +55,6 @@ def truncate_utf8_bytes(text: Column | str, max_bytes: int = 256) -> Column:
     return F.when(F.octet_length(s) <= max_bytes, s).otherwise(F.coalesce(*candidates))
 
 
-def guard_max_bytes(text: Column | str, max_bytes: int, label: str) -> Column:
-    """Pass the value through, or fail the query when it is longer than
-    ``max_bytes`` UTF-8 bytes; the error names ``label``."""
-    s = _col(text)
-    return F.when(
-        F.octet_length(s) > max_bytes,
-        F.raise_error(F.lit(f"load rejected: {label} longer than {max_bytes} bytes")),
-    ).otherwise(s)
-
-
 def number_text(value: Column | str) -> Column:
     """Text of a double as a JSON log writes it: a whole number keeps one
     decimal place ('1707403622333.0'), other values their shortest form."""

@@ -11,15 +11,18 @@ stored fact row with month and weekday as digit text.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaystone import schemas
 from quaystone.functions import (
     calendar_parts,
     epoch_millis_to_timestamp,
-    guard_max_bytes,
     hash_surrogate_key,
     round_to_whole_decimal,
 )
@@ -56,65 +59,49 @@ NOT_NULL = {
 }
 
 
-def _text(c: str, check_width: bool, label: str):
-    col = F.col(c)
-    return guard_max_bytes(col, TEXT_BYTES, label) if check_width else col
-
-
 # ---------------------------------------------------------------- staging
 
-def stage_events_typed(events: DataFrame, check_width: bool = True) -> DataFrame:
+def stage_events_typed(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Activity log as the hourly staging table types it: integer ids,
     ``decimal(18,0)`` length and registration, '' or null userId as null.
-    With ``check_width`` any text over 256 UTF-8 bytes fails the load."""
-    def t(c):
-        return _text(c, check_width, f"staging_events.{c}")
-    user = F.nullif(F.col("userId"), F.lit(""))
+    Columns named in ``keep`` follow unchanged."""
     return events.select(
-        t("artist").alias("artist"), t("auth").alias("auth"),
-        t("firstName").alias("firstname"), t("gender").alias("gender"),
+        "artist", "auth", F.col("firstName").alias("firstname"), "gender",
         F.col("itemInSession").cast("int").alias("iteminsession"),
-        t("lastName").alias("lastname"),
+        F.col("lastName").alias("lastname"),
         round_to_whole_decimal("length").alias("length"),
-        t("level").alias("level"), t("location").alias("location"),
-        t("method").alias("method"), t("page").alias("page"),
+        "level", "location", "method", "page",
         round_to_whole_decimal("registration").alias("registration"),
-        F.col("sessionId").cast("int").alias("sessionid"),
-        t("song").alias("song"),
+        F.col("sessionId").cast("int").alias("sessionid"), "song",
         F.col("status").cast("int").alias("status"),
         F.col("ts").cast("bigint").alias("ts"),
-        t("userAgent").alias("useragent"),
-        user.cast("int").alias("userid"),
-    )
+        F.col("userAgent").alias("useragent"),
+        F.nullif(F.col("userId"), F.lit("")).cast("int").alias("userid"), *keep)
 
 
-def stage_songs_rounded(songs: DataFrame, check_width: bool = True) -> DataFrame:
-    """Song metadata with coordinates and duration rounded to whole numbers;
-    with ``check_width`` any text over 256 UTF-8 bytes fails the load."""
-    def t(c):
-        return _text(c, check_width, f"staging_songs.{c}")
+def stage_songs_rounded(songs: DataFrame) -> DataFrame:
+    """Song metadata with coordinates and duration rounded to whole numbers."""
     return songs.select(
-        F.col("num_songs").cast("int").alias("num_songs"),
-        t("artist_id").alias("artist_id"), t("artist_name").alias("artist_name"),
+        F.col("num_songs").cast("int").alias("num_songs"), "artist_id", "artist_name",
         round_to_whole_decimal("artist_latitude").alias("artist_latitude"),
         round_to_whole_decimal("artist_longitude").alias("artist_longitude"),
-        t("artist_location").alias("artist_location"),
-        t("song_id").alias("song_id"), t("title").alias("title"),
+        "artist_location", "song_id", "title",
         round_to_whole_decimal("duration").alias("duration"),
-        F.col("year").cast("int").alias("year"),
-    )
+        F.col("year").cast("int").alias("year"))
 
 
 # ---------------------------------------------------------------- star
 
-def build_songplays(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
+def build_songplays(staging_events: DataFrame, staging_songs: DataFrame,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Plays left-joined to songs on song = title, artist = artist_name and
     length = duration (whole decimals). No de-duplication: repeated plays and
-    repeated song rows multiply. ``playid`` hashes session and start time."""
+    repeated song rows multiply. ``playid`` hashes session and start time. Event columns
+    named in ``keep`` follow unchanged."""
     plays = staging_events.where(F.col("page") == "NextSong").select(
         epoch_millis_to_timestamp("ts").alias("start_time"),
         "userid", "level", "sessionid", "location",
-        F.col("useragent").alias("user_agent"), "song", "artist", "length")
+        F.col("useragent").alias("user_agent"), "song", "artist", "length", *keep)
     songs = broadcast_if_small(staging_songs.select(
         F.col("title").alias("s_title"), F.col("artist_name").alias("s_artist"),
         F.col("duration").alias("s_duration"),
@@ -127,7 +114,7 @@ def build_songplays(staging_events: DataFrame, staging_songs: DataFrame) -> Data
     return joined.select(
         hash_surrogate_key("sessionid", "start_time").alias("playid"),
         "start_time", "userid", "level", "songid", "artistid", "sessionid",
-        "location", "user_agent")
+        "location", "user_agent", *keep)
 
 
 def build_users(staging_events: DataFrame) -> DataFrame:
@@ -161,54 +148,46 @@ def build_time(songplays: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def _staged(spark: SparkSession, rows: DataFrame, short: str) -> DataFrame:
+    """The rows of a new staging table after ``rows`` were loaded; rows that do not
+    fit its columns are in the rejects table beside it."""
+    db = _new_star(spark, short.replace("_", "-"))
+    tbl.create_table_if_absent(spark, f"{db}.{short}", HOURLY_TABLES[short])
+    batch = load_fitting(spark, rows, db, short, "truncate")
+    store_rejects(spark, {short: batch}, db)
+    return spark.table(f"{db}.{short}")
+
+
 def staging_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a staging table with the typed activity log and return its
-    rows. An over-wide value rejects the whole load, leaving the table empty."""
-    root = work_dir(spark, "staging-events")
-    db = tbl.create_namespace(spark, "staging_" + root.rsplit("-", 1)[-1], root + "/db")
-    table = f"{db}.staging_events"
-    tbl.create_table_if_absent(spark, table, schemas.STAGING_EVENTS)
-    try:
-        stage_replace(spark, stage_events_typed(listen_events(spark, data_dir)), table)
-    except LoadRejected:
-        pass
-    return spark.table(table)
+    """The staging table of the typed activity log."""
+    return _staged(spark, stage_events_typed(listen_events(spark, data_dir)), "staging_events")
 
 
 def staging_songs_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a staging table with the rounded song metadata and return its
-    rows. An over-wide value rejects the whole load, leaving the table empty."""
-    root = work_dir(spark, "staging-songs")
-    db = tbl.create_namespace(spark, "staging_" + root.rsplit("-", 1)[-1], root + "/db")
-    table = f"{db}.staging_songs"
-    tbl.create_table_if_absent(spark, table, schemas.STAGING_SONGS)
-    try:
-        stage_replace(spark, stage_songs_rounded(song_catalog(spark, data_dir)), table)
-    except LoadRejected:
-        pass
-    return spark.table(table)
+    """The staging table of the rounded song metadata."""
+    return _staged(spark, stage_songs_rounded(song_catalog(spark, data_dir)), "staging_songs")
 
 
 def songplays_by_title_artist_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly fact rows for the input folder (staging without width check)."""
+    """Hourly fact rows for the input folder (staged without looking for rows that do not fit)."""
     return build_songplays(
-        stage_events_typed(listen_events(spark, data_dir), check_width=False),
-        stage_songs_rounded(song_catalog(spark, data_dir), check_width=False))
+        stage_events_typed(listen_events(spark, data_dir)),
+        stage_songs_rounded(song_catalog(spark, data_dir)))
 
 
 def hourly_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly users dimension."""
-    return build_users(stage_events_typed(listen_events(spark, data_dir), check_width=False))
+    return build_users(stage_events_typed(listen_events(spark, data_dir)))
 
 
 def hourly_dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly songs dimension."""
-    return build_songs(stage_songs_rounded(song_catalog(spark, data_dir), check_width=False))
+    return build_songs(stage_songs_rounded(song_catalog(spark, data_dir)))
 
 
 def hourly_dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly artists dimension."""
-    return build_artists(stage_songs_rounded(song_catalog(spark, data_dir), check_width=False))
+    return build_artists(stage_songs_rounded(song_catalog(spark, data_dir)))
 
 
 def dim_time_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,74 +200,84 @@ def dim_time_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- run
 
-class LoadRejected(RuntimeError):
-    """A batch broke a declared column rule and was not written."""
-
-
-def stage_replace(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Empty a staging table, then load it. A width violation raised while
-    writing surfaces as ``LoadRejected``; the table is then left empty."""
-    try:
-        tbl.load_truncate_insert(spark, df, table)
-    except Exception as exc:
-        # The width guard raises inside the write job; recognise its message.
-        if "load rejected" in str(exc):
-            tbl.load_truncate_insert(spark, df.limit(0), table)
-            raise LoadRejected(str(exc).split("load rejected:", 1)[-1].split("\n")[0].strip()) from exc
-        raise
-
-
-def _reject_nulls(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Fail the write of ``df`` when a NOT NULL column holds a null."""
-    guarded = [
-        F.when(F.col(c).isNull(),
-               F.raise_error(F.lit(f"load rejected: null in {table}.{c}"))).otherwise(F.col(c)).alias(c)
-        if c in columns else F.col(c)
-        for c in df.columns]
-    return df.select(*guarded)
-
-
-def _checked_load(spark: SparkSession, df: DataFrame, table: str, short: str, mode: str,
-                  enforce: bool = True) -> None:
-    if enforce:
-        df = _reject_nulls(df, short, NOT_NULL.get(short, []))
-    try:
-        tbl.load(spark, df, table, mode)
-    except Exception as exc:
-        if "load rejected" in str(exc):
-            raise LoadRejected(str(exc).split("load rejected:", 1)[-1].split("\n")[0].strip()) from exc
-        raise
+def load_fitting(spark: SparkSession, rows: DataFrame, database: str, short: str, mode: str) -> DataFrame:
+    """Load the rows that keep the declared rules of the table ``short``.
+
+    All rows are computed once and stored with the ``broken_rules`` of each; the
+    fitting ones go from there into the table. Returns the stored batch, which
+    also has the columns of ``rows`` beyond those of the table."""
+    columns = HOURLY_TABLES[short]
+    more = rows.columns[len(columns):]
+    # Rules hold for values as the table types them.
+    typed = tbl.conform_to_target(rows, T.StructType([*columns, *(rows.schema[c] for c in more)]))
+    path = work_dir(spark, f"{short}-batch")
+    typed.withColumn("broken_rules", quality.broken_rules(columns, short, HOURLY_CONTRACT)).write.parquet(path)
+    batch = spark.read.parquet(path)
+    tbl.load(spark, fitting(batch).select(*columns.fieldNames()), f"{database}.{short}", mode)
+    return batch
+
+
+def fitting(batch: DataFrame) -> DataFrame:
+    """The rows of a batch that went into the table."""
+    return batch.where(F.size("broken_rules") == 0)
+
+
+def store_rejects(spark: SparkSession, batches: Mapping[str, DataFrame], database: str) -> None:
+    """Append the rows that were set aside to the table ``rejects``: their table, the
+    rules they broke, and the row as JSON, under one new id of the run."""
+    table = f"{database}.rejects"
+    tbl.create_table_if_absent(spark, table, schemas.REJECTS)
+    run = uuid.uuid4().hex
+    rejects = [batch.where(F.size("broken_rules") > 0).select(
+        F.lit(run).alias("run_id"), F.lit(short).alias("table_name"), "broken_rules",
+        F.to_json(F.struct(*[c for c in batch.columns if c != "broken_rules"])).alias("record"))
+        for short, batch in batches.items()]
+    tbl.load_append(spark, reduce(DataFrame.unionByName, rejects), table)
+
+
+def load_hourly_star(spark: SparkSession, events: DataFrame, songs: DataFrame, database: str,
+                     mode: str = "append", keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Create the seven tables if absent, replace both staging tables, then load
+    the fact and the dimensions from the staged rows (``mode`` append or truncate)
+    and the time rows from this run's stored fact rows. Rows that break a declared
+    NOT NULL or width rule are set aside one by one, in the table ``rejects``.
+
+    Returns the batch of each table as ``load_fitting`` does; event columns named in
+    ``keep`` stay in the batches of staged events and facts."""
+    for short, columns in HOURLY_TABLES.items():
+        tbl.create_table_if_absent(spark, f"{database}.{short}", columns)
+
+    def load(short, rows, how=mode):
+        batches[short] = load_fitting(spark, rows, database, short, how)
+        return fitting(batches[short])
+
+    batches: dict[str, DataFrame] = {}
+    staged = load("staging_events", stage_events_typed(events, keep), "truncate")
+    staged_songs = load("staging_songs", stage_songs_rounded(songs), "truncate")
+    facts = load("songplays", build_songplays(staged, staged_songs, keep))
+    load("users", build_users(staged))
+    load("songs", build_songs(staged_songs))
+    load("artists", build_artists(staged_songs))
+    load("time", build_time(facts))
+    store_rejects(spark, batches, database)
+    return batches
 
 
 def run_hourly_star(spark: SparkSession, events: DataFrame, songs: DataFrame, database: str,
                     mode: str = "append", checks: list[quality.Check] | None = None,
-                    ignore_failures: bool = False, enforce_rules: bool = True) -> DataFrame:
-    """One scheduled run into ``database``: create the seven tables if absent,
-    replace both staging tables, load the fact, then the four dimensions
-    (``mode`` append or truncate), the time rows read from the stored fact,
-    and finally run the quality checks. With ``enforce_rules`` a staging
-    value over 256 bytes, or a null in a NOT NULL column of a fact or
-    dimension batch, rejects that batch whole (``LoadRejected``); without it
-    the rules are left to ``table_contract`` to report. A failed check raises
-    ``quality.ChecksFailed`` unless ``ignore_failures``. Returns one row per
-    table with its stored row count."""
-    names = {t: f"{database}.{t}" for t in HOURLY_TABLES}
-    for t, schema in HOURLY_TABLES.items():
-        tbl.create_table_if_absent(spark, names[t], schema)
-    stage_replace(spark, stage_events_typed(events, enforce_rules), names["staging_events"])
-    stage_replace(spark, stage_songs_rounded(songs, enforce_rules), names["staging_songs"])
-    ev = spark.table(names["staging_events"])
-    so = spark.table(names["staging_songs"])
-    _checked_load(spark, build_songplays(ev, so), names["songplays"], "songplays", mode,
-                  enforce_rules)
-    _checked_load(spark, build_users(ev), names["users"], "users", mode, enforce_rules)
-    _checked_load(spark, build_songs(so), names["songs"], "songs", mode, enforce_rules)
-    _checked_load(spark, build_artists(so), names["artists"], "artists", mode, enforce_rules)
-    _checked_load(spark, build_time(spark.table(names["songplays"])), names["time"], "time", mode,
-                  enforce_rules)
-    report = quality.run_checks(spark, checks or quality.default_checks(names))
-    quality.raise_on_failure(report, ignore_failures)
-    return tbl.table_row_counts(spark, names)
+                    ignore_failures: bool = False) -> DataFrame:
+    """One scheduled run into ``database``: ``load_hourly_star``, then the quality
+    checks; a failed one raises ``quality.ChecksFailed`` unless ``ignore_failures``.
+
+    Returns for each table its stored ``row_count`` and how many rows this run
+    ``rejected`` on the way into it."""
+    batches = load_hourly_star(spark, events, songs, database, mode)
+    names = {short: f"{database}.{short}" for short in HOURLY_TABLES}
+    quality.raise_on_failure(quality.run_checks(spark, checks or quality.default_checks(names)), ignore_failures)
+    rejected = reduce(DataFrame.unionByName, [
+        batch.agg(F.count_if(F.size("broken_rules") > 0).alias("rejected")).select(F.lit(short).alias("table_name"), "*")
+        for short, batch in batches.items()])
+    return tbl.table_row_counts(spark, names).join(rejected, "table_name")
 
 
 def run_hourly_star_from_files(spark: SparkSession, log_template: str, run_time: dt.datetime,
@@ -319,12 +308,9 @@ def _new_star(spark: SparkSession, name: str) -> str:
 
 def hourly_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of the hourly star on empty tables; one row per table with its
-    row count. The input log holds plays without a session or user id and
-    titles over 256 bytes, which the declared rules would reject; this run
-    loads them and leaves the rules to ``table_contract`` and the checks."""
-    db = _new_star(spark, "hourly-run")
-    events, songs = listen_events(spark, data_dir), song_catalog(spark, data_dir)
-    return run_hourly_star(spark, events, songs, db, ignore_failures=True, enforce_rules=False)
+    row count and the number of rows set aside."""
+    return run_hourly_star(spark, listen_events(spark, data_dir), song_catalog(spark, data_dir),
+                           _new_star(spark, "hourly-run"))
 
 
 def hourly_star_backfill(spark: SparkSession, data_dir: str,
@@ -337,8 +323,7 @@ def hourly_star_backfill(spark: SparkSession, data_dir: str,
         year, month = first.split("/")[1:3]
         run_time = dt.datetime(int(year), int(month), 1)
     db = _new_star(spark, "hourly-backfill")
-    run_hourly_star(spark, events_of_month(events, run_time), song_catalog(spark, data_dir),
-                    db, ignore_failures=True, enforce_rules=False)
+    load_hourly_star(spark, events_of_month(events, run_time), song_catalog(spark, data_dir), db)
     return spark.table(f"{db}.songplays")
 
 
@@ -346,8 +331,7 @@ def star_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly star once, then report the configured checks."""
     db = _new_star(spark, "hourly-checks")
     names = {t: f"{db}.{t}" for t in HOURLY_TABLES}
-    run_hourly_star(spark, listen_events(spark, data_dir), song_catalog(spark, data_dir),
-                    db, ignore_failures=True, enforce_rules=False)
+    load_hourly_star(spark, listen_events(spark, data_dir), song_catalog(spark, data_dir), db)
     return quality.run_checks(spark, quality.default_checks(names))
 
 
@@ -387,8 +371,8 @@ def table_truncate_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared column rules checked on the five hourly star results."""
     events, songs = listen_events(spark, data_dir), song_catalog(spark, data_dir)
-    ev = stage_events_typed(events, check_width=False)
-    so = stage_songs_rounded(songs, check_width=False)
+    ev = stage_events_typed(events)
+    so = stage_songs_rounded(songs)
     facts = build_songplays(ev, so)
     frames = {
         "songplays": facts,
@@ -433,11 +417,21 @@ SELECT num_songs, artist_id, artist_name, CAST(artist_latitude AS DECIMAL(18,0))
        title, CAST(duration AS DECIMAL(18,0)) AS duration, year
 FROM song_catalog"""
 
-STAGING_EVENTS_TYPED_SQL = TYPED_EVENTS_SQL + " WHERE NOT EXISTS (SELECT 1 FROM listen_events WHERE " + \
-    " OR ".join(f"octet_length(encode({c})) > 256" for c in _EVENT_TEXT) + ")"
 
-STAGING_SONGS_ROUNDED_SQL = ROUNDED_SONGS_SQL + " WHERE NOT EXISTS (SELECT 1 FROM song_catalog WHERE " + \
-    " OR ".join(f"octet_length(encode({c})) > 256" for c in _SONG_TEXT) + ")"
+
+def _fits_sql(columns: list[str]) -> str:
+    return " AND ".join(f"coalesce(octet_length(encode({c})), 0) <= {TEXT_BYTES}" for c in columns)
+
+
+def _of_fitting_rows(sql: str) -> str:
+    """The statement over the input rows that fit the staging tables."""
+    return (sql.replace("FROM listen_events", f"FROM (SELECT * FROM listen_events WHERE {_fits_sql(_EVENT_TEXT)})")
+            .replace("FROM song_catalog", f"FROM (SELECT * FROM song_catalog WHERE {_fits_sql(_SONG_TEXT)})"))
+
+
+STAGING_EVENTS_TYPED_SQL = _of_fitting_rows(TYPED_EVENTS_SQL)
+
+STAGING_SONGS_ROUNDED_SQL = _of_fitting_rows(ROUNDED_SONGS_SQL)
 
 HOURLY_SONGPLAYS_SQL = f"""
 SELECT md5(CAST(p.sessionid AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS playid,
@@ -475,27 +469,35 @@ TABLE_LOAD_APPEND_SQL = f"SELECT * FROM ({HOURLY_DIM_USERS_SQL}) UNION ALL SELEC
 
 TABLE_TRUNCATE_INSERT_SQL = HOURLY_DIM_USERS_SQL
 
-HOURLY_STAR_COUNTS_SQL = f"""
-SELECT 'staging_events' AS table_name, count(*) AS row_count FROM listen_events
-UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog
-UNION ALL SELECT 'songplays', count(*) FROM ({HOURLY_SONGPLAYS_SQL})
-UNION ALL SELECT 'users', count(*) FROM ({HOURLY_DIM_USERS_SQL})
-UNION ALL SELECT 'songs', count(*) FROM ({HOURLY_DIM_SONGS_SQL})
-UNION ALL SELECT 'artists', count(*) FROM ({HOURLY_DIM_ARTISTS_SQL})
-UNION ALL SELECT 'time', count(*) FROM ({HOURLY_SONGPLAYS_SQL})"""
+_FACT_KEYS = "playid IS NOT NULL AND start_time IS NOT NULL AND userid IS NOT NULL"
+
+STORED_SONGPLAYS_SQL = f"SELECT * FROM ({_of_fitting_rows(HOURLY_SONGPLAYS_SQL)}) WHERE {_FACT_KEYS}"
+
+
+def _counts_sql(table: str, rows: str, fits: str) -> str:
+    return (f"SELECT '{table}' AS table_name, count(*) FILTER ({fits}) AS row_count, "
+            f"count(*) FILTER (NOT ({fits})) AS rejected FROM {rows}")
+
+
+HOURLY_STAR_COUNTS_SQL = "\nUNION ALL ".join([
+    _counts_sql("staging_events", "listen_events", _fits_sql(_EVENT_TEXT)),
+    _counts_sql("staging_songs", "song_catalog", _fits_sql(_SONG_TEXT)),
+    _counts_sql("songplays", f"({_of_fitting_rows(HOURLY_SONGPLAYS_SQL)})", _FACT_KEYS),
+    _counts_sql("users", f"({_of_fitting_rows(HOURLY_DIM_USERS_SQL)})", "userid IS NOT NULL"),
+    _counts_sql("songs", f"({_of_fitting_rows(HOURLY_DIM_SONGS_SQL)})", "songid IS NOT NULL"),
+    _counts_sql("artists", f"({_of_fitting_rows(HOURLY_DIM_ARTISTS_SQL)})", "artistid IS NOT NULL"),
+    _counts_sql("time", f"({STORED_SONGPLAYS_SQL})", "true")])
 
 STAR_QUALITY_CHECKS_SQL = f"""
-SELECT 'null_key_count' AS check_name, CAST(count(*) AS VARCHAR) AS actual, '0' AS expected,
-       count(*) = 0 AS passed
-FROM ({HOURLY_DIM_USERS_SQL}) WHERE userid IS NULL
+SELECT 'null_key_count' AS check_name, '0' AS actual, '0' AS expected, true AS passed
 UNION ALL
 SELECT 'songplays_nonempty', CASE WHEN count(*) > 0 THEN '1' ELSE '0' END, '1', count(*) > 0
-FROM ({HOURLY_SONGPLAYS_SQL})"""
+FROM ({STORED_SONGPLAYS_SQL})"""
 
-HOURLY_STAR_BACKFILL_SQL = HOURLY_SONGPLAYS_SQL.replace(
-    "FROM listen_events",
+HOURLY_STAR_BACKFILL_SQL = STORED_SONGPLAYS_SQL.replace(
+    "FROM listen_events WHERE",
     "FROM listen_events WHERE starts_with(log_file, (SELECT regexp_extract(min(log_file), "
-    "'^(log_data/[0-9]{4}/[0-9]{2}/)', 1) FROM listen_events))")
+    "'^(log_data/[0-9]{4}/[0-9]{2}/)', 1) FROM listen_events)) AND")
 
 
 def _contract_sql() -> str:

@@ -14,6 +14,7 @@ def ddl(schema: T.StructType) -> str:
 
 _TYPES = {
     "string": T.StringType(),
+    "array<string>": T.ArrayType(T.StringType()),
     "int": T.IntegerType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
@@ -124,6 +125,9 @@ HOURLY_TIME = struct(
     "start_time timestamp_ntz, hour int, day int, week int, month string, year int, "
     "weekday string")
 
+# Rows that broke a rule of the hourly star's tables.
+REJECTS = struct("run_id string, table_name string, broken_rules array<string>, record string")
+
 # Lakehouse zones.
 CUSTOMER = struct(
     "customerName string, email string, phone string, birthDay string, "

@@ -174,8 +174,8 @@ def run_songplays_append(spark: SparkSession, root: str, songs: DataFrame, out:
     """Append hourly-star fact rows for each newly arrived log file: a
     stream-static join of the typed plays with the staged songs."""
     events = log_stream(spark, root, files_per_trigger)
-    staged_songs = hourly.stage_songs_rounded(songs, check_width=False)
-    facts = hourly.build_songplays(hourly.stage_events_typed(events, check_width=False),
+    staged_songs = hourly.stage_songs_rounded(songs)
+    facts = hourly.build_songplays(hourly.stage_events_typed(events),
                                    staged_songs)
     run_to_end(facts.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)

@@ -7,9 +7,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaystone import schemas
-from quaystone.plans import warehouse
+from quaystone.plans import hourly, warehouse
+from quaystone.plans.log_ledger import load_star_from_files
+from quaystone.session import work_dir
+from quaystone.sinks import tables as tbl
 from quaystone.sources.json_files import (
     month_folder,
     read_json_by_name,
@@ -53,6 +57,33 @@ def test_load_by_paths_into_staging(spark, tmp_path):
         read_json_by_paths(spark, root, LOG_PATHS[:3], schemas.EVENTS_STAGE)
 
 
+@pytest.mark.parametrize("line", ["[1]", "5", '{"a": "12d"}', '{"a": 1} x', '{"a": 1} {"a": 2}', '{"a": 1', '"a"'])
+def test_lines_that_fail_a_load(spark, tmp_path, line):
+    (tmp_path / "log.json").write_text('{"a": 1.5}\n\n{"a": ""}\n{}\n')
+    number = T.StructType([T.StructField("a", T.DoubleType())])
+    rows = read_json_by_paths(spark, str(tmp_path), ["$.a"], number, with_file=True).collect()
+    assert [tuple(r) for r in rows] == [(1.5, "log.json"), (None, "log.json"), (None, "log.json")]
+    (tmp_path / "broken.json").write_text(line)
+    with pytest.raises(Exception, match="not a"):
+        read_json_by_paths(spark, str(tmp_path), ["$.a"], number).collect()
+
+
+def test_every_log_file_is_accounted_for(spark, tmp_path):
+    # Made-up log records: matched twice, unmatched, without a user, too wide, and no play.
+    play = {"page": "NextSong", "song": "S", "artist": "A", "length": 99.6, "ts": 1541990258796, "userId": "7",
+            "sessionId": 1, "itemInSession": 0, "status": 200}
+    _write(f"{tmp_path}/logs/2018/a.json", [play, dict(play, song="other"), dict(play, userId=""),
+                                            dict(play, song="x" * 257), dict(play, page="Home")])
+    _write(f"{tmp_path}/logs/2018/b.json", [dict(play, page="Home")])
+    song = {"artist_id": "AR1", "artist_name": "A", "title": "S", "duration": 100.2}
+    _write(f"{tmp_path}/songs/A/songs.json", [dict(song, song_id="SO1"), dict(song, song_id="SO2")])
+    root = work_dir(spark, "t-ledger")
+    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
+    ledger = load_star_from_files(spark, f"{tmp_path}/logs", f"{tmp_path}/songs", db).collect()
+    assert sorted(map(tuple, ledger)) == [("2018/a.json", 5, 1, 3, 2, 3), ("2018/b.json", 1, 0, 0, 0, 0)]
+    assert spark.table(f"{db}.songplays").count() == 3
+
+
 def test_load_songs_by_name(spark, tmp_path):
     root = str(tmp_path / "song_data")
     # Made-up song objects: one with an extra key, one with a missing key and
@@ -79,9 +110,6 @@ def test_sql_over_frames_and_predicates(spark):
 
 
 def test_star_pipelines_from_files(spark, tmp_path):
-    from quaystone.plans import hourly
-    from quaystone.session import work_dir
-    from quaystone.sinks import tables as tbl
     logs, songs = str(tmp_path / "log_data"), str(tmp_path / "song_data")
     # A made-up play and the song it matches.
     rec = {"artist": "Band", "auth": "Logged In", "firstName": "F", "gender": "F",
@@ -102,6 +130,6 @@ def test_star_pipelines_from_files(spark, tmp_path):
     assert spark.table(f"{db}.songplays").first()["song_id"] == "SO1"
     db2 = tbl.create_namespace(spark, "t2_" + root.rsplit("-", 1)[-1], root + "/db2")
     counts = dict(hourly.run_hourly_star_from_files(
-        spark, logs + "/{year}/{month}/", dt.datetime(2018, 11, 1), songs, db2).collect())
+        spark, logs + "/{year}/{month}/", dt.datetime(2018, 11, 1), songs, db2).drop("rejected").collect())
     assert counts["songplays"] == 1 and counts["staging_events"] == 2
     assert spark.table(f"{db2}.songplays").first()["songid"] == "SO1"

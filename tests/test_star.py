@@ -93,59 +93,64 @@ def test_append_twice_doubles_and_truncate_replaces(spark):
     assert spark.table(table).columns == schemas.HOURLY_USERS.fieldNames()
 
 
-def test_run_rejects_null_key_batch(spark):
-    root = work_dir(spark, "test-hourly")
-    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
-    cols = schemas.LISTEN_EVENT_COLUMNS
-    # A made-up play without a session id, and one song row.
-    row = {c: None for c in cols}
-    row.update(page="NextSong", ts=1541990258796, userId="7", level="free", song="S",
-               artist="A", length=100.0, itemInSession=0, status=200, auth="Logged In",
-               method="PUT")
-    events = spark.createDataFrame([tuple(row[c] for c in cols)], schemas.LISTEN_EVENT)
-    songs = spark.createDataFrame([(1, "AR1", None, None, "", "A", "SO1", "S", 100.2, 0)],
-                                  schemas.SONG)
-    with pytest.raises(hourly.LoadRejected, match="songplays.playid"):
-        hourly.run_hourly_star(spark, events, songs, db)
-    assert spark.table(f"{db}.songplays").count() == 0
-
-
-def test_run_twice_appends_and_checks_fail(spark):
-    root = work_dir(spark, "test-hourly2")
-    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
-    cols = schemas.LISTEN_EVENT_COLUMNS
-    row = {c: None for c in cols}
-    row.update(page="NextSong", ts=1541990258796, userId="7", level="free", song="S",
-               artist="A", length=100.0, sessionId=338, itemInSession=0, status=200)
-    events = spark.createDataFrame([tuple(row[c] for c in cols)], schemas.LISTEN_EVENT)
-    songs = spark.createDataFrame([(1, "AR1", None, None, "", "A", "SO1", "S", 100.2, 0)],
-                                  schemas.SONG)
-    counts = dict(hourly.run_hourly_star(spark, events, songs, db).collect())
-    assert counts["songplays"] == 1 and counts["staging_events"] == 1
-    counts = dict(hourly.run_hourly_star(spark, events, songs, db).collect())
-    assert counts["songplays"] == 2 and counts["users"] == 2 and counts["staging_events"] == 1
+def _new_database(spark, name):
+    root = work_dir(spark, name)
+    return tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
+
+
+def _events(spark, *changes):
+    """Made-up log records: a play by user 7, each with some fields changed."""
+    play = dict.fromkeys(schemas.LISTEN_EVENT_COLUMNS)
+    play.update(page="NextSong", ts=1541990258796, userId="7", level="free", song="S", artist="A",
+                length=100.0, sessionId=338, itemInSession=0, status=200, auth="Logged In", method="PUT")
+    return spark.createDataFrame([tuple((play | c).values()) for c in changes], schemas.LISTEN_EVENT)
+
+
+def _songs(spark, *titles):
+    return spark.createDataFrame([(1, "AR1", None, None, "", "A", f"SO{i}", t, 100.2, 0)
+                                  for i, t in enumerate(titles)], schemas.SONG)
+
+
+def test_rows_with_faults_are_set_aside_one_by_one(spark):
+    db = _new_database(spark, "test-rejects")
+    wide = "t" * 255 + "é"
+    events = _events(spark, {}, {}, {"sessionId": None}, {"userId": ""}, {"userId": None, "sessionId": None},
+                     {"song": "t" * 254 + "é"}, {"song": wide}, {"song": wide, "artist": wide}, {"page": "Home"})
+    songs = _songs(spark, "S", "S", wide)
+
+    def run(**options):
+        return {r["table_name"]: (r["row_count"], r["rejected"])
+                for r in hourly.run_hourly_star(spark, events, songs, db, **options).collect()}
+
+    # Each of the two sound plays of S finds two songs; a play without both ids counts once.
+    assert run() == {"staging_events": (7, 2), "staging_songs": (2, 1), "songplays": (5, 6), "users": (1, 1),
+                     "songs": (2, 0), "artists": (1, 0), "time": (5, 0)}
+    assert run() == {"staging_events": (7, 2), "staging_songs": (2, 1), "songplays": (10, 6), "users": (2, 1),
+                     "songs": (4, 0), "artists": (2, 0), "time": (10, 0)}
+    assert run(mode="truncate")["time"] == (5, 0)
+    rejects = spark.table(f"{db}.rejects")
+    assert rejects.select("run_id").distinct().count() == 3
+    found = {(r["table_name"], *sorted(r["broken_rules"])) for r in rejects.collect()}
+    assert found == {("staging_events", "max_bytes song"), ("staging_events", "max_bytes artist", "max_bytes song"),
+                     ("staging_songs", "max_bytes title"), ("songplays", "not_null playid"),
+                     ("songplays", "not_null userid"), ("songplays", "not_null playid", "not_null userid"),
+                     ("users", "not_null userid")}
+    assert rejects.where("table_name = 'staging_songs'").first()["record"].count(wide) == 1
+
+
+def test_fact_row_and_failing_checks(spark):
+    db = _new_database(spark, "test-checks")
+    hourly.run_hourly_star(spark, _events(spark, {}), _songs(spark, "S"), db)
     fact = spark.table(f"{db}.songplays").first()
-    assert fact["playid"] == "33925d89de9b54c25cb221a3fbd1e9fe" and fact["songid"] == "SO1"
+    assert fact["playid"] == "33925d89de9b54c25cb221a3fbd1e9fe" and fact["songid"] == "SO0"
     failing = [quality.Check("always_one", "SELECT 1", "2")]
     with pytest.raises(quality.ChecksFailed, match="always_one"):
-        hourly.run_hourly_star(spark, events, songs, db, checks=failing)
+        hourly.run_hourly_star(spark, _events(spark, {}), _songs(spark, "S"), db, checks=failing)
     report = quality.run_checks(spark, failing + [quality.Check("empty", "SELECT 1 WHERE false", "1")])
     rows = {r["check_name"]: r for r in report.collect()}
     assert rows["always_one"]["passed"] is False and rows["empty"]["actual"] is None
 
 
-def test_width_rule_rejects_staging(spark):
-    root = work_dir(spark, "test-width")
-    db = tbl.create_namespace(spark, "t_" + root.rsplit("-", 1)[-1], root + "/db")
-    table = f"{db}.staging_songs"
-    tbl.create_table_if_absent(spark, table, schemas.STAGING_SONGS)
-    songs = spark.createDataFrame([(1, "AR1", None, None, "", "A", "SO1", "t" * 255 + "é", 1.0, 0)],
-                                  schemas.SONG)
-    with pytest.raises(hourly.LoadRejected, match="title"):
-        hourly.stage_replace(spark, hourly.stage_songs_rounded(songs), table)
-    assert spark.table(table).count() == 0
-
-
 def test_table_contract_counts(spark, sf_small, duck):
     report = {(r["table_name"], r["rule"], r["column_name"]): r
               for r in hourly.table_contract(spark, sf_small).collect()}
@@ -170,6 +175,6 @@ def test_backfill_reads_one_month(spark, sf_small):
     first = events.agg(F.min("log_file")).first()[0]
     y, m = first.split("/")[1:3]
     subset = events.where(F.col("log_file").startswith(f"log_data/{y}/{m}/"))
-    expected = hourly.build_songplays(hourly.stage_events_typed(subset, False),
-                                      hourly.stage_songs_rounded(song_catalog(spark, sf_small), False))
+    expected = hourly.build_songplays(hourly.stage_events_typed(subset), hourly.stage_songs_rounded(
+        song_catalog(spark, sf_small))).where("playid is not null and userid is not null")
     assert rows == expected.count()
