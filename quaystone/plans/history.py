@@ -22,6 +22,7 @@ from quaystone.operators.latest import latest_per_key
 from quaystone.sinks import tables as tbl
 from quaystone.sinks.csv_files import read_quoted_csv, write_quoted_csv
 from quaystone.sinks.layout import write_layout
+from quaystone.sinks.stages import stored
 from quaystone.sources.event_csv import (
     bad_number,
     lines_of_records,
@@ -165,7 +166,7 @@ def load_history(spark: SparkSession, csv_root: str, database: str, out_root: st
                  buckets: int = 64) -> DataFrame:
     """Read every event CSV under ``csv_root``, write the quoted 11-column
     extract and the three keyed tables, and report each table's row count."""
-    records = read_event_csv(spark, csv_root)
+    records = stored(read_event_csv(spark, csv_root), "event-records")  # parsed once for all outputs
     extract_path = f"{out_root}/event_extract"
     write_quoted_csv(event_extract(records), extract_path)
     counts = {"event_extract": read_quoted_csv(
