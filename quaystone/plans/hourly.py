@@ -117,11 +117,11 @@ def build_songplays(staging_events: DataFrame, staging_songs: DataFrame,
         "location", "user_agent", *keep)
 
 
-def build_users(staging_events: DataFrame) -> DataFrame:
+def build_users(staging_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct user rows among plays, integer user ids."""
     return staging_events.where(F.col("page") == "NextSong").select(
         "userid", F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"), "gender", "level").distinct()
+        F.col("lastname").alias("last_name"), "gender", "level", *keep).distinct()
 
 
 def build_songs(staging_songs: DataFrame) -> DataFrame:

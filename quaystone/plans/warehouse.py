@@ -9,6 +9,8 @@ tables of that folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ SONG_TEXT_BYTES = 256
 
 # ---------------------------------------------------------------- staging
 
-def stage_events(events: DataFrame) -> DataFrame:
+def stage_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Activity log mapped by position to the text staging columns; the
-    artist name lands in ``artist_id``. Integers become decimal text."""
+    artist name lands in ``artist_id``. Integers become decimal text. Columns named
+    in ``keep`` follow unchanged, here and in the tables built from the events."""
     e = events
     return e.select(
         F.col("artist").alias("artist_id"),
@@ -57,6 +60,7 @@ def stage_events(events: DataFrame) -> DataFrame:
         F.col("ts").cast("string").alias("ts"),
         F.col("userAgent").alias("user_agent"),
         F.col("userId").cast("string").alias("user_id"),
+        *keep,
     )
 
 
@@ -79,14 +83,14 @@ def _plays(events_stage: DataFrame) -> DataFrame:
 
 
 def build_songplays(events_stage: DataFrame, songs_stage: DataFrame,
-                    with_key: bool = True) -> DataFrame:
+                    with_key: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Plays left-joined to songs on artist id = logged artist and title =
     song title (exact text); distinct over the eight fact columns; then an
     identity key. ``artist_id`` is the play's own value."""
     plays = _plays(events_stage).select(
         epoch_millis_to_timestamp(F.col("ts").cast("bigint")).alias("start_time"),
         "user_id", "level", "session_id", "location", "user_agent",
-        "artist_id", "song_title")
+        "artist_id", "song_title", *keep)
     songs = broadcast_if_small(songs_stage.select(
         F.col("artist_id").alias("s_artist_id"), F.col("title").alias("s_title"),
         "song_id").distinct())
@@ -95,16 +99,16 @@ def build_songplays(events_stage: DataFrame, songs_stage: DataFrame,
         (plays["artist_id"] == songs["s_artist_id"]) & (plays["song_title"] == songs["s_title"]),
         "left")
     facts = joined.select("start_time", "user_id", "level", "song_id", "artist_id",
-                          "session_id", "location", "user_agent").distinct()
+                          "session_id", "location", "user_agent", *keep).distinct()
     if not with_key:
         return facts
     return facts.select(identity_surrogate_key().alias("songplay_id"), *facts.columns)
 
 
-def build_users(events_stage: DataFrame) -> DataFrame:
+def build_users(events_stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct user attribute rows among plays (a level change repeats a user)."""
     return _plays(events_stage).select(
-        "user_id", "first_name", "last_name", "gender", "level").distinct()
+        "user_id", "first_name", "last_name", "gender", "level", *keep).distinct()
 
 
 def build_users_latest(events_stage: DataFrame) -> DataFrame:
@@ -133,12 +137,12 @@ def build_artists(songs_stage: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def build_time_from_events(events_stage: DataFrame) -> DataFrame:
+def build_time_from_events(events_stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each distinct second of any event, with calendar parts. The distinct
     runs on the bare timestamp so only it is shuffled."""
     secs = events_stage.select(
-        epoch_millis_to_timestamp(F.col("ts").cast("bigint")).alias("start_time")).distinct()
-    return secs.select("start_time", *calendar_parts("start_time"))
+        epoch_millis_to_timestamp(F.col("ts").cast("bigint")).alias("start_time"), *keep).distinct()
+    return secs.select("start_time", *calendar_parts("start_time"), *keep)
 
 
 # ---------------------------------------------------------------- jobs
