@@ -1,7 +1,7 @@
 """Benchmark decontamination.
 
 Every run of ten words of a benchmark item (a whole item, if it is shorter)
-goes into a hash set that is broadcast. Each document is scanned once: its
+goes into a hash set that is broadcast, as sorted hashes and places in the items. Each document is scanned once: its
 words become numbers, a rolling hash of each run is looked up in the set, and
 a hit is verified word by word before it counts.
 
@@ -11,8 +11,6 @@ that are scanned one after another; the result is the same.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +21,9 @@ from quaystone.sources.tables import read_table
 WINDOW_WORDS = 10
 # Share of a document's words up to which short benchmark items may be chance, as common words are.
 CHANCE_SHARE = 0.2
-# UTF-8 bytes of benchmark text in one broadcast set.
-MAX_SET_BYTES = 64_000_000
+# UTF-8 bytes of benchmark text in one broadcast set. If all its words differ, the set takes about
+# 25 times as much memory, else far less.
+MAX_SET_BYTES = 16_000_000
 
 # Bytes of a word: digits, letters (A-Z as a-z) and all of non-ASCII characters.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80
@@ -53,44 +52,60 @@ def _rolling_hash(numbers: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def window_set(items: list[tuple[str | None, str | None]], window: int) -> tuple:
-    """The lookup tables of ``(item_id, text)`` rows: word numbers, the items of
-    each window, and the sorted window hashes by window length."""
-    numbers, owners, hashes = _Numbers(), defaultdict(set), defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        if not words:
-            continue
-        for w in words:
-            numbers.setdefault(w, len(numbers) + 1)
-        length = min(window, len(words))
-        for i in range(len(words) - length + 1):
-            owners[tuple(words[i:i + length])].add(item_id)
-        own = np.fromiter((numbers[w] for w in words), np.uint64, len(words))
-        hashes[length].update(_rolling_hash(own, length).tolist())
-    return numbers, dict(owners), {n: np.array(sorted(h), np.uint64) for n, h in hashes.items()}
-
-
-def scan(text: str | None, tables: tuple, before=None) -> tuple:
+class WindowSet:
+    """The windows of ``(item_id, text)`` rows: the items' words as numbers, one after
+    another, and for each window length the sorted hashes with their places there."""
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.numbers, texts, self.ids = _Numbers(), [], []
+        for item_id, text in items:
+            words = words_of(text)
+            if words:
+                texts.append(np.fromiter((self.numbers.setdefault(w, len(self.numbers) + 1) for w in words),
+                                         np.uint32, len(words)))
+                self.ids.append(item_id)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        self.text = np.concatenate([*texts, np.zeros(0, np.uint32)])
+        self.starts = np.cumsum(sizes) - sizes
+        self.windows = {}
+        lengths = np.minimum(sizes, window)
+        for length in np.unique(lengths).tolist():
+            own = lengths == length
+            counts = sizes[own] - length + 1
+            places = (np.repeat(self.starts[own] - np.cumsum(counts) + counts, counts)
+                      + np.arange(counts.sum())).astype(np.uint32)
+            hashes = _rolling_hash(self.text, length)[places]
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], places[order]
+
+    def owners(self, words: np.ndarray, places: np.ndarray) -> set[str | None]:
+        """The items that have exactly these words at one of the places."""
+        same = (self.text[places[:, None] + np.arange(len(words))] == words).all(axis=1)
+        return {self.ids[k] for k in np.searchsorted(self.starts, places[same], "right") - 1}
+
+
+def scan(text: str | None, wanted: WindowSet, before=None) -> tuple:
     """``(n_words, spans, items)`` of a text: the merged spans of words inside
     any benchmark window, first and last word counted from 0, and the items
     they come from. ``before`` holds what earlier parts of the benchmark found."""
-    numbers, owners, hashes = tables
     words = words_of(text)
     hit = np.zeros(len(words) + 2, np.int8)
     items = set(before["items"]) if before else set()
     for span in before["spans"] if before else ():
         hit[span["first"] + 1:span["last"] + 2] = 1
-    known = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
+    known = np.fromiter(map(wanted.numbers.__getitem__, words), np.uint64, len(words))
     gaps = np.concatenate(([0], np.cumsum(known == 0)))
-    for length, wanted in hashes.items():
+    for length, (hashes, places) in wanted.windows.items():
         if len(words) < length:
             continue
         full = np.flatnonzero(gaps[length:] == gaps[:-length])
         if not len(full):
             continue
-        for i in full[np.isin(_rolling_hash(known, length)[full], wanted)].tolist():
-            found = owners.get(tuple(words[i:i + length]))
+        own = _rolling_hash(known, length)[full]
+        first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+        for k in np.flatnonzero(last > first).tolist():
+            i = int(full[k])
+            found = wanted.owners(known[i:i + length], places[first[k]:last[k]])
             if found:
                 hit[i + 1:i + 1 + length] = 1
                 items |= found
@@ -100,7 +115,7 @@ def scan(text: str | None, tables: tuple, before=None) -> tuple:
 
 
 def _scanner(spark: SparkSession, items: list, window: int):
-    shared = spark.sparkContext.broadcast(window_set(items, window))
+    shared = spark.sparkContext.broadcast(WindowSet(items, window))
     return F.udf(lambda text, before: scan(text, shared.value, before), FOUND, useArrow=True)
 
 

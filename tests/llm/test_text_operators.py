@@ -1,6 +1,7 @@
 """Decontamination, mixing, license scan, token counts and toxicity."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -207,3 +208,14 @@ def test_empty_tables(spark, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
     assert license_scan.scan_licenses(no_docs.select("doc_id", "text")).count() == 0
     assert token_counts.count_tokens(no_docs, [b"a"]).count() == 0
+
+
+def test_benchmark_set_stays_small():
+    """Memory for each byte of benchmark text, at worst, when all words differ."""
+    text = " ".join(f"w{i:05}" for i in range(100_000))
+    tracemalloc.start()
+    wanted = decontaminate.WindowSet([("a", text)], 10)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(wanted.windows[10][0]) == 99_991
+    assert size / len(text) * decontaminate.MAX_SET_BYTES < 500e6
