@@ -25,6 +25,8 @@ from quaystone.llm.tables import documents, stored
 MAX_WORDS = 200_000
 MAX_GROUPS = 100_000
 LONGEST_GROUP = 5
+# Texts whose words are in memory at a time.
+TEXTS_AT_ONCE = 2500
 UNKNOWN = "und"
 
 
@@ -133,7 +135,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        best, score = shared.value.predict(texts)
+        parts = [shared.value.predict(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, max(len(texts), 1), TEXTS_AT_ONCE)]
+        best, score = map(np.concatenate, zip(*parts))
         return pa.StructArray.from_arrays([pa.array(shared.value.langs).take(pa.array(best)), pa.array(score)],
                                           ["lang", "score"])
 
