@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaystone import schemas
 from quaystone.functions import epoch_millis_to_timestamp
+from quaystone.operators.dedup import event_hashes
 from quaystone.plans import hourly, lakehouse
 from quaystone.sources.paths import relative_file_path
 
@@ -151,19 +152,21 @@ def listening_sessions_result(spark: SparkSession, out: str, checkpoint: str,
 # ---------------------------------------------------------------- dedup
 
 def event_dedup_stream(events: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """First delivery of each event (all columns but the file compared); the
-    seen-event state is dropped once the watermark passes the event time."""
-    keys = schemas.LISTEN_EVENT_COLUMNS + ["event_time"]
-    return (events.withWatermark("event_time", watermark).dropDuplicates(keys)
+    """First delivery of each event (all columns but the file compared). The state
+    holds two hashes and the time of each event seen, not its columns, until the
+    watermark passes that time."""
+    return (events.withWatermark("event_time", watermark)
+            .select("*", event_hashes()[0].alias("_first"), event_hashes()[1].alias("_second"))
+            .dropDuplicates(["_first", "_second", "event_time"])
             .select(*schemas.LISTEN_EVENT_COLUMNS, "log_file"))
 
 
 def run_event_dedup(spark: SparkSession, root: str, out: str, checkpoint: str,
-                    watermark: str = "7 days") -> None:
+                    watermark: str = "7 days") -> StreamingQuery:
     """Append each distinct event once, from the first file delivering it.
     Files are taken one per micro-batch so the first file wins exactly."""
     dedup = event_dedup_stream(log_stream(spark, root, 1), watermark)
-    run_to_end(dedup.writeStream.outputMode("append").format("parquet").option("path", out),
+    return run_to_end(dedup.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
