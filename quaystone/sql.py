@@ -16,17 +16,22 @@ def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> Dat
     return spark.sql(query, **frames)
 
 
-def filter_by_predicate(df: DataFrame, predicate: Column | Callable[[dict], bool]) -> DataFrame:
-    """Keep rows for which ``predicate`` holds. A Column predicate stays in
-    Spark's generated code; a Python callable (record dict -> bool) runs as a
-    vectorized pandas UDF over Arrow batches, for logic that has no Column
-    form."""
+def record_test(predicate: Column | Callable[[dict], bool], columns: list[str]) -> Column:
+    """``predicate`` as a Boolean column over a table with these ``columns``. A
+    Column stays as it is, in Spark's generated code; a Python callable (record
+    dict -> bool) runs as a vectorized pandas UDF over Arrow batches, for logic
+    that has no Column form."""
     if isinstance(predicate, Column):
-        return df.where(predicate)
+        return predicate
 
     @F.pandas_udf(T.BooleanType())
-    def keep(rows: pd.DataFrame) -> pd.Series:
+    def holds(rows: pd.DataFrame) -> pd.Series:
         records = rows.astype(object).where(rows.notna(), None).to_dict("records")
         return pd.Series([bool(predicate(r)) for r in records], dtype=bool)
 
-    return df.where(keep(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return holds(F.struct(*[F.col(f"`{c}`") for c in columns]))
+
+
+def filter_by_predicate(df: DataFrame, predicate: Column | Callable[[dict], bool]) -> DataFrame:
+    """Keep rows for which ``predicate`` (see ``record_test``) holds."""
+    return df.where(record_test(predicate, df.columns))
