@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quaystone.functions import epoch_millis_to_date
 from quaystone.operators.dedup import distinct_plays
+from quaystone.sinks.stages import stored
 from quaystone.sources.tables import listen_events
 
 HOUR_MS = 3_600_000
@@ -53,10 +54,11 @@ def peaks_by_day(events: DataFrame) -> DataFrame:
     never runs. A (sessionId, userId) pair, nulls equal, counts once however many of its
     plays overlap: each play adds only the time after the ends of all earlier ones."""
     length = F.col("length")
-    plays = (distinct_plays(events, "sessionId", "userId", "ts", "length")
-             .where((length >= 1) & (length < float("inf")))
-             .withColumn("stop", F.col("ts") + 1000 * F.least(length, F.lit(LONGEST_PLAY_S)).cast("long"))
-             .groupBy("sessionId", "userId", "ts").agg(F.max("stop").alias("stop"), F.count("*").alias("starts")))
+    plays = stored(distinct_plays(events, "sessionId", "userId", "ts", "length")
+                   .where((length >= 1) & (length < float("inf")))
+                   .withColumn("stop", F.col("ts") + 1000 * F.least(length, F.lit(LONGEST_PLAY_S)).cast("long"))
+                   .groupBy("sessionId", "userId", "ts").agg(F.max("stop").alias("stop"), F.count("*").alias("starts")),
+                   "running-plays")
     added = with_earlier(plays, ["sessionId", "userId"], "ts", "stop", F.max, F.greatest, "covered").select(
         F.greatest("ts", "covered").alias("from"), "stop").where(F.col("from") < F.col("stop"))
     # Marks at every hour of the days in question cut the time between changes there.
@@ -66,7 +68,7 @@ def peaks_by_day(events: DataFrame) -> DataFrame:
     changes = added.select(F.inline(F.array(
         F.struct(F.col("from").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change"))))).unionByName(marks)
-    moments = changes.groupBy("at").agg(F.sum("change").alias("change"))
+    moments = stored(changes.groupBy("at").agg(F.sum("change").alias("change")), "playing-changes")
     playing = with_earlier(moments, [], "at", "change", F.sum, lambda a, b: a + b, "before").withColumn(
         "hour", _floor_to("at", HOUR_MS))
     until = F.coalesce(F.lead("at").over(Window.partitionBy("hour").orderBy("at")), F.col("hour") + HOUR_MS)
