@@ -3,17 +3,22 @@
 Sources share the corpus size by weight; none may take more than
 ``max_repeats`` times its own size, and what it leaves is shared by the others.
 
-The words of the mix go to the sources with the highest quotients
-``target / (2k + 1)``, which gives each source a whole number of words. The
-documents are dealt into shards by a seeded hash. A source's shards that hold
-few of its words are joined into one run, and its words are dealt to its runs by
-rounding their running total, so they add up however small its shards are. The
-words of a run form a tape in seeded order, which is read from a seeded block
+What is dealt are blocks of one word, so that the smallest source gets its target
+too, and they always go to the highest quotients ``share / (2k + 1)``: first to the
+sources by their targets, then each source's words to regions of its shards, and each
+region's to its runs, by size. Documents are dealt into shards by a seeded hash; a run
+is a shard's part of a source, or several that hold few of its words. So every run has
+a whole number of words to give before any are chosen.
+
+The words of a run form a tape in seeded order, which is read from a seeded block
 and around as often as needed. Every run is small, so no task holds a source.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_WORDS = 500_000
 RUNS_PER_SHARD = 10  # a run is filled up to this part of a shard
+REGION_SHARDS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -56,33 +62,39 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     F.least("limit", F.col("level") * F.col("weight")).alias("target")))
 
 
+def deal(parties: DataFrame, within: list[str], party: str) -> DataFrame:
+    """Adds ``won`` to ``parties(*within, party, share, seats, ...)``: in each group of
+    ``within``, its ``seats`` go to the parties with the highest quotients
+    ``share / (2k + 1)``, k being the seats a party has already.
+
+    With n parties and N seats, a party gets between ``share (N - n/2) / total - 1/2``
+    and ``share (N + n/2) / total + 1/2``. The lower bound is given outright, and only
+    quotients between the bounds compete, about three per party."""
+    group = Window.partitionBy(*within)
+    total, n = F.sum("share").over(group), F.count("*").over(group)
+    part = F.when(total > 0, F.col("share") / total).otherwise(0.0)
+    bounded = (parties
+               .withColumn("sure", F.greatest(F.floor(part * (F.col("seats") - n / 2) - 0.5), F.lit(0)))
+               .withColumn("most", F.ceil(part * (F.col("seats") + n / 2) + 0.5))
+               .withColumn("open", F.col("seats") - F.sum("sure").over(group)))
+    best = group.orderBy(F.desc(F.col("share") / (2 * F.col("k") + 1)), F.col(party).asc_nulls_last(), "k")
+    rivals = bounded.withColumn("k", F.explode(F.sequence("sure", "most"))).withColumn("place", F.row_number().over(best))
+    return rivals.groupBy(*parties.columns).agg(
+        (F.first("sure") + F.count_if(F.col("place") <= F.col("open"))).cast("long").alias("won"))
+
+
 def block_quotas(cells: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Adds ``blocks`` to ``cells(shard, source, share, ...)``: the shard's whole
-    number of blocks, dealt to its sources by highest quotients.
-
-    With n sources and N blocks, Sainte-Lague gives a source between
-    ``share (N - n/2) / total - 1/2`` and ``share (N + n/2) / total + 1/2``
-    blocks. The lower bound is given outright, and only quotients between the
-    bounds compete, about two per source."""
-    shard = Window.partitionBy("shard")
-    bounded = (cells.withColumn("total", F.sum("share").over(shard))
-               .withColumn("n", F.count("*").over(shard))
-               .withColumn("seats", F.round(F.col("total") / block_words)))
-    part = F.when(F.col("total") > 0, F.col("share") / F.col("total")).otherwise(0.0)
-    bounded = (bounded
-               .withColumn("sure", F.greatest(F.floor(part * (F.col("seats") - F.col("n") / 2) - 0.5), F.lit(0)))
-               .withColumn("most", F.ceil(part * (F.col("seats") + F.col("n") / 2) + 0.5))
-               .withColumn("open", F.col("seats") - F.sum("sure").over(shard)))
-    rivals = bounded.where("share > 0").select(
-        "shard", "source", "share", "open", F.explode(F.sequence("sure", "most")).alias("k"))
-    best = Window.partitionBy("shard").orderBy(
-        F.desc(F.col("share") / (2 * F.col("k") + 1)), F.col("source").asc_nulls_last(), "k")
-    won = (rivals.withColumn("place", F.row_number().over(best)).where("place <= open")
-           .groupBy(F.col("shard").alias("won_in"), F.col("source").alias("won_by"))
-           .agg(F.count("*").alias("won")))
-    same = (F.col("shard") == F.col("won_in")) & F.col("source").eqNullSafe(F.col("won_by"))
-    return bounded.join(won, same, "left").select(
-        *cells.columns, (F.col("sure") + F.coalesce("won", F.lit(0))).cast("long").alias("blocks"))
+    number of blocks, dealt to its sources by highest quotients."""
+    blocks = F.round(F.sum("share").over(Window.partitionBy("shard")) / block_words).cast("long")
+    return deal(cells.withColumn("seats", blocks), ["shard"], "source").drop("seats").withColumnRenamed("won", "blocks")
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, null keys being equal."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return left.join(right, same).drop(*[f"_{k}" for k in keys])
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
@@ -104,27 +116,25 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
         (F.col("target") < limit).cast("int").alias("shard"), "source", "source_size", "target",
         F.col("target").alias("share"))
     quotas = block_quotas(targets, 1).select(
-        F.col("source").alias("of"), "source_size", "target", F.least("blocks", limit).alias("quota"))
-    in_order = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    one_run = Window.partitionBy("source", "run")
-    runs = (dealt.groupBy("shard", "source").agg(F.sum("size").alias("held"))
-            .withColumn("before", F.coalesce(F.sum("held").over(in_order), F.lit(0)))
-            .withColumn("run", F.floor(F.col("before") * RUNS_PER_SHARD / shard_words))
-            .withColumn("tape", F.sum("held").over(one_run))
-            .withColumn("before", F.min("before").over(one_run)))
-
-    def quota_of_first(words: Column) -> Column:
-        return F.when(F.col("source_size") > 0, F.floor(
-            F.col("quota").cast("double") * words / F.col("source_size") + 0.5)).otherwise(F.lit(0))
-
-    start = F.pmod(F.xxhash64("run", "source", F.lit(seed)),
-                   F.greatest(F.ceil(F.col("tape") / block_words), F.lit(1))) * block_words
-    runs = (runs.join(quotas, F.col("source").eqNullSafe(F.col("of")))
-            .select(F.col("shard").alias("in_shard"), "of", "run", "tape", "source_size", "target",
-                    (quota_of_first(F.col("before") + F.col("tape")) - quota_of_first(F.col("before"))).alias("words"),
-                    start.alias("start")))
-    tape = Window.partitionBy("source", "run").orderBy("draw", "doc_id", "size")
-    return (dealt.join(runs, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("of")))
+        "source", "source_size", "target", F.least("blocks", limit).alias("seats"))
+    # Per region of shards, so that no window holds all shards of a source.
+    in_order = Window.partitionBy("source", "region").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (dealt.groupBy("shard", "source").agg(F.sum("size").alias("held"))
+             .withColumn("region", F.floor(F.col("shard") / REGION_SHARDS))
+             .withColumn("before", F.coalesce(F.sum("held").over(in_order), F.lit(0)))
+             .withColumn("run", F.floor(F.col("before") * RUNS_PER_SHARD / shard_words)))
+    tapes = cells.groupBy("source", "region", "run").agg(F.sum("held").alias("share"))
+    regions = deal(_joined(tapes.groupBy("source", "region").agg(F.sum("share").alias("share")), quotas, ["source"]),
+                   ["source"], "region")
+    regions = regions.select("source", "region", "source_size", "target", F.col("won").alias("seats"))
+    start = F.pmod(F.xxhash64("region", "run", "source", F.lit(seed)),
+                   F.greatest(F.ceil(F.col("share") / block_words), F.lit(1))) * block_words
+    runs = deal(_joined(tapes, regions, ["source", "region"]), ["source", "region"], "run").select(
+        "source", "region", "run", "source_size", "target", F.col("share").alias("tape"),
+        F.col("won").alias("words"), start.alias("start"))
+    runs = _joined(cells.select("shard", "source", "region", "run"), runs, ["source", "region", "run"])
+    tape = Window.partitionBy("source", "region", "run").orderBy("draw", "doc_id", "size")
+    return (_joined(dealt, runs, ["shard", "source"])
             .withColumn("end", F.sum("size").over(tape.rowsBetween(Window.unboundedPreceding, 0)))
             # Whole laps take every document; the rest is one stretch, which may pass the tape's end.
             .withColumn("laps", F.when(F.col("tape") > 0, F.expr("words div tape")).otherwise(F.lit(0)))

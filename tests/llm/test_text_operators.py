@@ -105,6 +105,32 @@ def test_blocks_go_to_the_highest_quotients(spark):
     assert got == {s: won[s] for s in shares}
 
 
+def test_runs_get_their_words_by_highest_quotients(spark):
+    rng = random.Random(4)
+    sizes = {(s, r): rng.choice([0, 1, 7, 300]) for s in ["a", None] for r in range(30)}
+    seats = {"a": 3 * sum(n for (s, _), n in sizes.items() if s), None: 211}
+    parties = spark.createDataFrame([(s, r, n, seats[s]) for (s, r), n in sizes.items()],
+                                    "source string, run long, share long, seats long")
+    got = {(r["source"], r["run"]): r["won"] for r in mixing.deal(parties, ["source"], "run").collect()}
+    won = Counter()
+    for source, n in seats.items():
+        for _ in range(n):
+            won[max((k for k in sizes if k[0] == source), key=lambda k: sizes[k] / (2 * won[k] + 1))] += 1
+    assert got == {k: won[k] for k in sizes}
+    assert all(got["a", r] == 3 * sizes["a", r] for r in range(30))
+
+
+def test_mix_is_whole_over_many_regions(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REGION_SHARDS", 3)
+    rows = [(i, " ".join(["w"] * 90), "a") for i in range(600)] + [(1000 + i, "one two three", "b") for i in range(50)]
+    plan = mixing.plan_mix(frame(spark, rows), shard_words=1_000).collect()
+    taken = Counter()
+    for r in plan:
+        assert r["taken"] <= 3 * r["size"]
+        taken[r["source"]] += r["taken"]
+    assert len(plan) == len(rows) and taken == {"a": 54_150 - 450, "b": 450}
+
+
 def test_mixed_texts_have_the_planned_words(docs):
     settings = {"shard_words": 10_000, "block_words": 16}
     planned = {r["doc_id"]: r["taken"] for r in mixing.plan_mix(docs, **settings).collect() if r["taken"]}
