@@ -22,6 +22,8 @@ import hashlib
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -37,6 +39,7 @@ from quaystone.session import work_dir
 from quaystone.sources.tables import read_table
 
 BLOCK_CAPTURES = 1000
+SCAN_RANGES = 32  # key ranges that a look-up asks of the directory at most
 MAX_FILE_BYTES = 1_000_000_000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -227,7 +230,10 @@ def read_archive(spark: SparkSession, folder: str, urls: list[str] | None = None
         def holds(first: pd.Series, last: pd.Series) -> pd.Series:
             return pd.Series(np.searchsorted(wanted, first.to_numpy(object), "left")
                              < np.searchsorted(wanted, last.to_numpy(object), "right"))
-        blocks = blocks.where(holds("first_key", "last_key"))
+        # Ranges around the keys reach the Parquet scan, which skips other parts of the directory.
+        around = [(F.col("last_key") >= keys[0]) & (F.col("first_key") <= keys[-1])
+                  for keys in np.array_split(wanted, min(len(wanted), SCAN_RANGES) or 1) if len(keys)]
+        blocks = blocks.where(reduce(or_, around, F.lit(False))).where(holds("first_key", "last_key"))
     captures = blocks.select("file", "offset", "length").mapInArrow(read_blocks, CAPTURE)
     if wanted is not None:
         captures = captures.where(F.col("key").isin(wanted.tolist()))

@@ -31,6 +31,22 @@ def test_archive_round_trip(spark):
     assert sorted(r["page_id"] for r in web_archive.read_archive(spark, folder, urls).collect()) == [7, 30]
 
 
+def test_look_ups_prune_the_directory(spark, capsys):
+    folder = work_dir(spark, "archive-test")
+    urls = [f"https://site{i:03}.example.org/{i % 7}" for i in range(200)]
+    web_archive.write_archive(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, html string"),
+                              folder, block_captures=5)
+    one = web_archive.read_archive(spark, folder, [urls[40]])
+    one.explain("formatted")
+    plan = capsys.readouterr().out
+    key = web_archive.url_key(urls[40])
+    assert f"GreaterThanOrEqual(last_key,{key})" in plan and f"LessThanOrEqual(first_key,{key})" in plan
+    assert [r["page_id"] for r in one.collect()] == [40]
+    many = web_archive.read_archive(spark, folder, urls[::3] + ["https://absent.example.org/"])
+    assert sorted(r["page_id"] for r in many.collect()) == list(range(0, 200, 3))
+    assert web_archive.read_archive(spark, folder, []).count() == 0
+
+
 def test_url_keys_keep_sites_together():
     assert web_archive.url_key("https://News.example.com/a?b=1") == "com,example,news)/a?b=1"
     assert web_archive.url_key(None) == ""
