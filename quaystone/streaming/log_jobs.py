@@ -15,10 +15,13 @@ state data source), which gives the final result of a bounded replay.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quaystone import schemas
 from quaystone.functions import epoch_millis_to_timestamp
@@ -28,6 +31,7 @@ from quaystone.sources.paths import relative_file_path
 
 PLAYS_WINDOW = "10 minutes"
 SESSION_GAP_MS = 30 * 60 * 1000
+STATE_PARTITIONS = 16
 
 
 # ---------------------------------------------------------------- sources
@@ -55,10 +59,28 @@ def log_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> Da
             .withColumn("event_time", F.timestamp_millis("ts")))
 
 
-def run_to_end(writer, checkpoint: str) -> StreamingQuery:
+@contextmanager
+def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Streams started within keep their state in ``number`` partitions at most."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(number, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
+               state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Start a stream writer over everything that has arrived and wait until it
-    has processed it all."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    has processed it all.
+
+    Every micro-batch writes state and output files for each partition of the state,
+    however few rows it brings, so their number decides how long many small batches take.
+    A stream keeps the number it was first started with."""
+    with shuffle_partitions(spark, state_partitions):
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -92,7 +114,7 @@ def run_plays_per_window(spark: SparkSession, root: str, out: str, checkpoint: s
     watermark the number of files per micro-batch matters (one file per
     batch replays the delivery file by file)."""
     agg = plays_per_window_stream(log_stream(spark, root, files_per_trigger), watermark)
-    run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", out),
+    run_to_end(spark, agg.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
@@ -128,7 +150,7 @@ def run_listening_sessions(spark: SparkSession, root: str, out: str, checkpoint:
     """Sessionize plays as log files arrive; each session is appended once the
     watermark passes its end."""
     agg = listening_sessions_stream(log_stream(spark, root, files_per_trigger), watermark)
-    run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", out),
+    run_to_end(spark, agg.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
@@ -166,7 +188,7 @@ def run_event_dedup(spark: SparkSession, root: str, out: str, checkpoint: str,
     """Append each distinct event once, from the first file delivering it.
     Files are taken one per micro-batch so the first file wins exactly."""
     dedup = event_dedup_stream(log_stream(spark, root, 1), watermark)
-    return run_to_end(dedup.writeStream.outputMode("append").format("parquet").option("path", out),
+    return run_to_end(spark, dedup.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
@@ -180,7 +202,7 @@ def run_songplays_append(spark: SparkSession, root: str, songs: DataFrame, out:
     staged_songs = hourly.stage_songs_rounded(songs)
     facts = hourly.build_songplays(hourly.stage_events_typed(events),
                                    staged_songs)
-    run_to_end(facts.writeStream.outputMode("append").format("parquet").option("path", out),
+    run_to_end(spark, facts.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
@@ -197,7 +219,7 @@ def run_song_play_totals(spark: SparkSession, root: str, out: str, checkpoint: s
         # One folder per batch id, overwritten: a retried batch replaces its rows.
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
+    run_to_end(spark, totals.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
 
 
 def song_play_totals_result(spark: SparkSession, out: str) -> DataFrame:
@@ -233,7 +255,7 @@ def run_sensor_pairing(spark: SparkSession, accelerometer_root: str, step_root:
                         & (phone["_serial"] == step["serialNumber"]), "inner")
     result = paired.select("user", "timestamp", "x", "y", "z", "serialNumber",
                            "distanceFromObject")
-    run_to_end(result.writeStream.outputMode("append").format("parquet").option("path", out),
+    run_to_end(spark, result.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)
 
 
@@ -247,5 +269,5 @@ def run_incremental_promote(spark: SparkSession, accelerometer_root: str,
     readings = json_file_stream(spark, accelerometer_root, schemas.ACCELEROMETER,
                                 files_per_trigger=files_per_trigger).drop("file_name")
     trusted = lakehouse.trusted_accelerometer(readings, lakehouse.trusted_customers(customers))
-    run_to_end(trusted.writeStream.outputMode("append").format("parquet").option("path", out),
+    run_to_end(spark, trusted.writeStream.outputMode("append").format("parquet").option("path", out),
                checkpoint)

@@ -139,3 +139,16 @@ def test_tight_watermark_drops_late_copies(spark, tmp_path):
     relaxed = {r["window_start"].strftime("%d %H:%M"): r["plays"]
                for r in lj.plays_per_window_result(spark, relaxed_out, relaxed_ck).collect()}
     assert relaxed["01 00:00"] == 5
+
+
+def test_small_batches_keep_state_in_few_partitions(spark, tmp_path):
+    root, base, name = _deliver(tmp_path), work_dir(spark, "t-state"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        lj.run_plays_per_window(spark, root, f"{base}/w", f"{base}/ck")
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)
+    state = spark.read.format("state-metadata").load(f"{base}/ck")
+    assert state.first()["numPartitions"] == lj.STATE_PARTITIONS
