@@ -53,3 +53,9 @@ def test_peaks_across_hours_and_midnight(spark):
     assert got == [(dt.date(2025, 3, 1), 2, 1, START + 23 * HOUR, HOUR),
                    (dt.date(2025, 3, 2), 2, 1, START + DAY, HOUR + 60_000 + 19 * HOUR),
                    (dt.date(2025, 3, 10), 1, 2, START + 9 * DAY, 1000)]
+
+
+def test_cube_in_small_tasks(spark, sf_small, duck):
+    events = spark.read.parquet(f"{sf_small}/listen_events.parquet")
+    cube = listening_cube.usage_cube(events, cells_per_task=500)
+    assert_same_rows(cube.collect(), duck.execute(listening_cube.LISTENING_CUBE_SQL).fetchall())
