@@ -82,11 +82,13 @@ def played_together(plays: DataFrame, top: int = 10, block_songs: int = BLOCK_SO
     numbered = stored(heard.join(names, ["artist", "song"]).select("session", "song_no", "sessions"), "numbered-songs")
     by_name = Window.partitionBy("session").orderBy("song_no")
     first = (numbered.withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= top + 1)
-             .select("session", F.col("song_no").alias("other_no")))
-    once = numbered.join(first, "session").where("song_no != other_no").select(
-        "song_no", "other_no", F.lit(1).cast("bigint").alias("together"))
+             .groupBy("session").agg(F.collect_list("song_no").alias("others")))
+    once = numbered.join(first, "session").select("song_no", "others", F.lit(1).cast("bigint").alias("together"))
+    often = _pairs_in_sessions(numbered, block_songs).select("song_no", F.array("other_no").alias("others"), "together")
     best = Window.partitionBy("song_no").orderBy(F.desc("together"), "other_no")
-    ranked = (_pairs_in_sessions(numbered, block_songs).unionByName(once)
+    # A session's first songs stay one row until all rows of a song are in one place.
+    ranked = (often.unionByName(once).repartition("song_no")
+              .select("song_no", F.explode("others").alias("other_no"), "together").where("song_no != other_no")
               .groupBy("song_no", "other_no").agg(F.max("together").alias("together"))
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
     other = names.select(F.col("song_no").alias("other_no"), F.col("artist").alias("other_artist"),
