@@ -52,7 +52,8 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     rank(u) * w(u,v) / W(u) + (mass of nodes without out-edges) / N),
     ranks summing to 1. Iterates until the L1 change is below ``tolerance``.
 
-    Each iteration joins the edge shares with the current ranks, sums the
+    Nodes are numbered first, so that iterations shuffle numbers, however long the
+    nodes' names are. Each iteration joins the edge shares with the current ranks, sums the
     inflow per node and joins it back to the ranks, keeping the old rank in
     the same row. The new ranks are checkpointed (so every iteration starts
     from a stored table, never a growing plan) and one aggregate over them
@@ -63,6 +64,11 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    numbers = nodes.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    nodes = numbers.select(F.col("number").alias("node"))
+    edges = (edges.join(numbers.select(F.col("node").alias("src"), F.col("number").alias("_from")), "src")
+             .join(numbers.select(F.col("node").alias("dst"), F.col("number").alias("_to")), "dst")
+             .select(F.col("_from").alias("src"), F.col("_to").alias("dst"), "weight")).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     share = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
@@ -89,4 +95,4 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tolerance:
             break
-    return ranks.select("node", "rank")
+    return numbers.join(ranks.select(F.col("node").alias("number"), "rank"), "number").select("node", "rank")
