@@ -133,3 +133,24 @@ def test_star_pipelines_from_files(spark, tmp_path):
         spark, logs + "/{year}/{month}/", dt.datetime(2018, 11, 1), songs, db2).drop("rejected").collect())
     assert counts["songplays"] == 1 and counts["staging_events"] == 2
     assert spark.table(f"{db2}.songplays").first()["songid"] == "SO1"
+
+
+def test_log_lines_are_parsed_once_for_all_columns(spark, tmp_path):
+    # Made-up lines: nested and repeated keys, braces within texts, blanks at the end.
+    lines = ['{"a":1,"b":"}","c":{"d":"x"}}', '{"a":null,"a":"2","a":3,"b":"y"} ', '{"c":{"d":1.50}}']
+    (tmp_path / "lines.json").write_text("\n".join(lines))
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.StringType()), T.StructField("d", T.StringType())])
+    rows = read_json_by_paths(spark, str(tmp_path), ["$.a", "$.b", "$.c", "$.c.d"], schema)
+    assert {tuple(r) for r in rows.collect()} == {
+        (1, "}", '{"d":"x"}', "x"), (2, "y", None, None), (None, None, '{"d":1.5}', "1.5")}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "json_tuple" in plan and "try_cast(get_json_object" not in plan
+
+
+@pytest.mark.parametrize("line", ['{"a":1}}', '{"a":1]}', '{"a":"1}'])
+def test_text_after_the_object_of_a_log_line_fails_the_load(spark, tmp_path, line):
+    (tmp_path / "lines.json").write_text(line)  # broken on purpose
+    rows = read_json_by_paths(spark, str(tmp_path), ["$.a"], T.StructType([T.StructField("a", T.LongType())]))
+    with pytest.raises(Exception, match="malformed JSON line"):
+        rows.collect()
