@@ -42,6 +42,7 @@ def test_file_names_keep_blanks_and_signs(spark):
     spark.createDataFrame([("x",)], "value string").write.text(f"{folder}/a b+c%")
     names = spark.read.text(f"{folder}/a b+c%").select(relative_file_path(folder)).first()[0]
     assert names.startswith("a b+c%/part-")
+    assert "regexp" not in str(relative_file_path(folder))  # slow, and every row has a path
 
 
 def test_match_rate_without_plays(spark, sf_small):
