@@ -60,15 +60,18 @@ def log_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> Da
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
-    """Streams started within keep their state in ``number`` partitions at most."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(number, int(before)))
+def state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Streams started within keep their state in ``partitions`` partitions at most, and in
+    memory only its latest version: an older one is read from the checkpoint if it is needed."""
+    shuffle, versions = "spark.sql.shuffle.partitions", "spark.sql.streaming.maxBatchesToRetainInMemory"
+    before = {name: spark.conf.get(name) for name in (shuffle, versions)}
+    spark.conf.set(shuffle, min(partitions, int(before[shuffle])))
+    spark.conf.set(versions, 1)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
@@ -79,7 +82,7 @@ def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
     Every micro-batch writes state and output files for each partition of the state,
     however few rows it brings, so their number decides how long many small batches take.
     A stream keeps the number it was first started with."""
-    with shuffle_partitions(spark, state_partitions):
+    with state_settings(spark, state_partitions):
         q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:

@@ -152,3 +152,11 @@ def test_small_batches_keep_state_in_few_partitions(spark, tmp_path):
         spark.conf.set(name, before)
     state = spark.read.format("state-metadata").load(f"{base}/ck")
     assert state.first()["numPartitions"] == lj.STATE_PARTITIONS
+
+
+def test_streams_hold_only_the_latest_state_in_memory(spark):
+    names = "spark.sql.shuffle.partitions", "spark.sql.streaming.maxBatchesToRetainInMemory"
+    before = [spark.conf.get(name, None) for name in names]
+    with lj.state_settings(spark, 2):
+        assert [spark.conf.get(name) for name in names] == ["2", "1"]
+    assert [spark.conf.get(name, None) for name in names] == before
